@@ -14,8 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse import schemas
-from feedpulse.operators import deltas, slots, snapshots
-from feedpulse.sources import read_post_captures
+from feedpulse.functions.text import clean_title
+from feedpulse.operators import deltas, headlines, listings, slots, snapshots
+from feedpulse.plans import backfill, ingest, runs
+from feedpulse.plans.storage import TableStore
+from feedpulse.session import scratch_dir
+from feedpulse.sources import (
+    read_documents,
+    read_listing_payloads,
+    read_page_captures,
+    read_post_captures,
+    read_site_rules,
+    read_watch_lists,
+)
 
 # The raw tables span March 2025; "today" for the backfills defaults to its last day.
 DEFAULT_AS_OF = dt.date(2025, 3, 31)
@@ -89,3 +100,156 @@ def missing_metric_slots(spark: SparkSession, data_dir: str,
     return slots.missing_slots(
         facts, F.col("snapshotted_on"), F.col("snapshotted_hour"),
         metrics, F.col("snapshotted_on"), F.col("snapshotted_hour"), as_of, lookback_days)
+
+
+# Listings ------------------------------------------------------------------
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_listing_payloads(spark, data_dir)
+
+
+def _valid_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = listings.listing_posts(_payloads(spark, data_dir))
+    return listings.with_estimates(listings.valid_posts(posts))
+
+
+def watch_list(spark: SparkSession, data_dir: str, list_name: str = "main") -> DataFrame:
+    """Distinct entries of the named watch list in code-point order."""
+    return listings.watch_list(read_watch_lists(spark, data_dir), list_name)
+
+
+def listing_posts(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+    """One row per post of each landed listing, up to ``limit`` posts."""
+    return listings.listing_posts(_payloads(spark, data_dir), limit)
+
+
+def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed listing files whose body gives no listing, with the reason."""
+    return listings.rejected_payloads(_payloads(spark, data_dir))
+
+
+def rejected_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing posts lacking a field the estimates need, with the reason."""
+    return listings.rejected_posts(listings.listing_posts(_payloads(spark, data_dir)))
+
+
+def estimate_downvotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downvote estimate of each valid listing post."""
+    return _valid_posts(spark, data_dir).select(
+        "capture_id", "post_rank", "ups", "upvote_ratio", "downs")
+
+
+def capture_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture date, capture time and creation time text of each valid listing post."""
+    return _valid_posts(spark, data_dir).select(
+        "capture_id", "post_rank", "apicall_date", "apicall_time", "created_at")
+
+
+def listing_metrics(spark: SparkSession, data_dir: str, list_name: str = "main") -> DataFrame:
+    """Hourly metrics straight from watched, valid listing posts, writing nothing."""
+    watched = listings.watch_list(read_watch_lists(spark, data_dir), list_name)
+    posts = listings.listing_posts(listings.watched_payloads(_payloads(spark, data_dir), watched))
+    raw = listings.raw_post_rows(posts).filter(F.col("name").isNotNull())
+    facts = snapshots.latest_snapshots(snapshots.stage_captures(raw))
+    return deltas.hourly_metrics(deltas.snapshot_deltas(facts))
+
+
+# Headlines -----------------------------------------------------------------
+
+def site_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per valid headline rule of each site, in rule order."""
+    return headlines.parse_site_rules(read_site_rules(spark, data_dir))
+
+
+def select_elements(spark: SparkSession, data_dir: str, rules: list | None = None) -> DataFrame:
+    """Text of every element of the landed pages matching a rule list, in rule then document order."""
+    matches = headlines.match_pages(read_page_captures(spark, data_dir), rules)
+    return matches.select("capture_id", "rule_index", "match_index", "text")
+
+
+def page_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw text of each element matching its page's site rules."""
+    rules = headlines.parse_site_rules(read_site_rules(spark, data_dir))
+    return headlines.page_rule_matches(read_page_captures(spark, data_dir), rules)
+
+
+def page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned, de-duplicated titles of each landed page."""
+    rules = headlines.parse_site_rules(read_site_rules(spark, data_dir))
+    return headlines.page_titles(
+        headlines.page_rule_matches(read_page_captures(spark, data_dir), rules))
+
+
+def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document text cleaned as headline titles are cleaned."""
+    docs = read_documents(spark, data_dir)
+    return docs.select("doc_id", clean_title(F.col("text")).alias("title"))
+
+
+# Writing jobs --------------------------------------------------------------
+
+def _store(spark: SparkSession, label: str, prefix: str = "") -> TableStore:
+    return TableStore(spark, scratch_dir(spark, label), prefix)
+
+
+def _watched(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
+    return listings.watch_list(read_watch_lists(spark, data_dir), list_name)
+
+
+def ingest_posts(spark: SparkSession, data_dir: str, list_name: str = "main") -> DataFrame:
+    """Ingest watched listings into a new raw post table; return the table's rows."""
+    store = _store(spark, "ingest-posts")
+    ingest.ingest_posts(store, _payloads(spark, data_dir), _watched(spark, data_dir, list_name))
+    return store.read("raw_posts").select(*listings.RAW_COLUMNS)
+
+
+def ingest_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest landed pages into a new headline table; return the table's rows."""
+    store = _store(spark, "ingest-headlines")
+    ingest.ingest_headlines(store, read_page_captures(spark, data_dir),
+                            read_site_rules(spark, data_dir))
+    return store.read("headlines").select("scrape_date", "scrape_time", "site", "title")
+
+
+def backfill_facts(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                   lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Backfill a new fact table from the raw captures; return the rows appended."""
+    store = _store(spark, "backfill-facts")
+    result = backfill.backfill_facts(store, read_post_captures(spark, data_dir), as_of,
+                                     lookback_days)
+    return result.appended.select(*snapshots.FACT_COLUMNS)
+
+
+def backfill_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                     lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Backfill a new metrics table from the facts of all raw captures; return the rows appended."""
+    store = _store(spark, "backfill-metrics")
+    result = backfill.backfill_metrics(store, _facts(spark, data_dir), as_of, lookback_days)
+    return result.appended.select(*schemas.METRICS.fieldNames())
+
+
+def extract_run(spark: SparkSession, data_dir: str, list_name: str = "main") -> DataFrame:
+    """Run post then headline ingestion into new tables; rows appended per table."""
+    store = _store(spark, "extract")
+    report = runs.extract_run(store, _payloads(spark, data_dir),
+                              _watched(spark, data_dir, list_name),
+                              read_page_captures(spark, data_dir), read_site_rules(spark, data_dir))
+    return report.to_frame(spark)
+
+
+def transform_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                  lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Backfill facts then metrics into new tables; rows appended per table."""
+    store = _store(spark, "transform")
+    report = runs.transform_run(store, read_post_captures(spark, data_dir), as_of, lookback_days)
+    return report.to_frame(spark)
+
+
+def trial_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+              lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Trial mode of both entry points into new ``test_`` tables; rows appended per table."""
+    report = runs.trial_run(
+        spark, scratch_dir(spark, "trial"), _payloads(spark, data_dir),
+        read_watch_lists(spark, data_dir), read_page_captures(spark, data_dir),
+        read_site_rules(spark, data_dir), as_of, lookback_days)
+    return report.to_frame(spark)
