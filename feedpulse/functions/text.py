@@ -21,3 +21,10 @@ def clean_title(text: Column) -> Column:
     Inner tabs, carriage returns and runs of spaces stay; case is kept.
     """
     return F.translate(F.btrim(text, F.lit(WHITESPACE)), "\n", " ")
+
+
+# A DuckDB statement of ``clean_titles`` over the documents table, used as an
+# independent check.
+CLEAN_TITLES_SQL = (
+    "SELECT doc_id, replace(trim(text, '" + WHITESPACE + "'), chr(10), ' ') AS title "
+    "FROM documents")

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.operators.snapshots import FACTS_CTE, STAGED_CTE_TEMPLATE
+
 SLOT = ["snapshotted_on", "snapshotted_hour"]
 COUNTERS = [("upvote_count", "new_upvotes"), ("downvote_count", "new_downvotes"),
             ("comment_count", "new_comments"), ("award_count", "new_awards")]
@@ -96,3 +98,49 @@ def hourly_metrics(deltas: DataFrame) -> DataFrame:
                    for _, new in COUNTERS])
             .select("subreddit", *SLOT, "overlapping_posts_between_snapshots",
                     "upvotes", "downvotes", "comments", "awards"))
+
+
+# DuckDB statements of the same results, used as independent checks. They rank
+# the fact rows of each target date's context directly, rather than distinct slots.
+_RANKED_CTE = """
+target_dates AS (SELECT DISTINCT snapshotted_on AS target_date FROM facts),
+ranked AS (
+    SELECT t.target_date, f.*,
+           dense_rank() OVER (PARTITION BY t.target_date, f.subreddit
+                              ORDER BY f.snapshotted_on, f.snapshotted_hour) AS slot_rank
+    FROM target_dates t
+    JOIN facts f ON f.snapshotted_on BETWEEN CAST(t.target_date - INTERVAL 2 DAY AS DATE)
+                                         AND t.target_date
+)"""
+
+_DELTAS_CTE = """
+deltas AS (
+    SELECT c.subreddit, c.snapshotted_on, c.snapshotted_hour, c.post_id,
+           p.snapshotted_on AS prev_snapshotted_on, p.snapshotted_hour AS prev_snapshotted_hour,
+           c.upvote_count - p.upvote_count AS new_upvotes,
+           c.downvote_count - p.downvote_count AS new_downvotes,
+           c.comment_count - p.comment_count AS new_comments,
+           c.award_count - p.award_count AS new_awards
+    FROM ranked c
+    JOIN ranked p ON p.target_date = c.target_date AND p.post_id = c.post_id
+                 AND p.slot_rank = c.slot_rank - 1
+    WHERE c.snapshotted_on = c.target_date
+)"""
+
+SNAPSHOT_RANKS_SQL_TEMPLATE = ("WITH" + STAGED_CTE_TEMPLATE + "," + FACTS_CTE + "," + _RANKED_CTE + """
+SELECT DISTINCT target_date, subreddit, snapshotted_on, snapshotted_hour,
+       CAST(slot_rank AS INTEGER) AS slot_rank
+FROM ranked""")
+SNAPSHOT_DELTAS_SQL_TEMPLATE = ("WITH" + STAGED_CTE_TEMPLATE + "," + FACTS_CTE + "," + _RANKED_CTE
+                                + "," + _DELTAS_CTE + "\nSELECT * FROM deltas")
+HOURLY_METRICS_SQL_TEMPLATE = ("WITH" + STAGED_CTE_TEMPLATE + "," + FACTS_CTE + "," + _RANKED_CTE
+                               + "," + _DELTAS_CTE + """
+SELECT subreddit, snapshotted_on, snapshotted_hour,
+       count(*)::BIGINT AS overlapping_posts_between_snapshots,
+       sum(new_upvotes)::BIGINT AS upvotes, sum(new_downvotes)::BIGINT AS downvotes,
+       sum(new_comments)::BIGINT AS comments, sum(new_awards)::BIGINT AS awards
+FROM deltas GROUP BY subreddit, snapshotted_on, snapshotted_hour""")
+
+SNAPSHOT_RANKS_SQL = SNAPSHOT_RANKS_SQL_TEMPLATE.format(raw="post_captures")
+SNAPSHOT_DELTAS_SQL = SNAPSHOT_DELTAS_SQL_TEMPLATE.format(raw="post_captures")
+HOURLY_METRICS_SQL = HOURLY_METRICS_SQL_TEMPLATE.format(raw="post_captures")

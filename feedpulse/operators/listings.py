@@ -151,3 +151,109 @@ def raw_post_rows(posts: DataFrame) -> DataFrame:
 def watched_payloads(payloads: DataFrame, watched: DataFrame) -> DataFrame:
     """Payloads whose feed equals a watched entry exactly."""
     return payloads.join(watched.select("feed"), "feed", "left_semi")
+
+
+# DuckDB statements of the same results, used as independent checks.
+def _sql_int(path: str) -> str:
+    text = f"json_extract_string(child, '{path}')"
+    return (f"CASE WHEN json_type(child, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"AND TRY_CAST({text} AS DOUBLE) = floor(TRY_CAST({text} AS DOUBLE)) "
+            f"AND TRY_CAST({text} AS DOUBLE) BETWEEN -2147483648 AND 2147483647 "
+            f"THEN CAST(TRY_CAST({text} AS DOUBLE) AS INTEGER) END")
+
+
+def _sql_double(path: str) -> str:
+    return (f"CASE WHEN json_type(child, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(json_extract_string(child, '{path}') AS DOUBLE) END")
+
+
+def _sql_string(path: str) -> str:
+    return (f"CASE WHEN json_type(child, '{path}') = 'VARCHAR' "
+            f"THEN json_extract_string(child, '{path}') END")
+
+
+LISTING_POSTS_CTE_TEMPLATE = f"""
+listing_rows AS (
+    SELECT DISTINCT capture_id, feed, fetched_at, body FROM listing_payloads
+    WHERE {{feed_filter}}
+),
+listings AS (
+    SELECT capture_id, feed, fetched_at, json_extract(body, '$.data.children[*]') AS children
+    FROM listing_rows
+    WHERE body IS NOT NULL AND json_valid(body)
+      AND json_type(body, '$.data.children') = 'ARRAY'
+),
+children AS (
+    SELECT capture_id, feed, fetched_at, unnest(children) AS child,
+           generate_subscripts(children, 1) AS pos
+    FROM listings
+),
+posts AS (
+    SELECT capture_id, feed, fetched_at, CAST(pos AS SMALLINT) AS post_rank,
+           {_sql_string('$.data.subreddit')} AS subreddit,
+           {_sql_string('$.data.name')} AS name,
+           {_sql_int('$.data.ups')} AS ups,
+           {_sql_double('$.data.created_utc')} AS created_utc,
+           {_sql_double('$.data.upvote_ratio')} AS upvote_ratio,
+           {_sql_int('$.data.num_comments')} AS num_comments,
+           {_sql_int('$.data.total_awards_received')} AS total_awards_received
+    FROM children WHERE pos <= {{limit}}
+),
+rejections AS (
+    SELECT *, CASE WHEN ups IS NULL THEN 'missing_ups'
+                   WHEN created_utc IS NULL THEN 'missing_created_utc'
+                   WHEN upvote_ratio IS NULL THEN 'missing_ratio'
+                   WHEN upvote_ratio = 0 THEN 'zero_ratio' END AS reason
+    FROM posts
+),
+valid AS (
+    SELECT *, CAST(trunc((ups - ups * upvote_ratio) / upvote_ratio) AS INTEGER) AS downs,
+           CAST(fetched_at AS DATE) AS apicall_date,
+           strftime(fetched_at, '%H:%M:%S') AS apicall_time,
+           strftime(make_timestamp(CAST(floor(created_utc) AS BIGINT) * 1000000),
+                    '%Y-%m-%d %H:%M:%S') AS created_at
+    FROM rejections WHERE reason IS NULL
+)"""
+
+_WATCHED = """
+watched AS (
+    SELECT DISTINCT unnest(string_split(feeds, ',')) AS feed
+    FROM watch_lists WHERE list_name = 'main'
+)"""
+
+_ALL = LISTING_POSTS_CTE_TEMPLATE.format(feed_filter="TRUE", limit=MAX_LISTING_POSTS)
+_WATCHED_ONLY = LISTING_POSTS_CTE_TEMPLATE.format(
+    feed_filter="feed IN (SELECT feed FROM watched WHERE feed <> '')", limit=MAX_LISTING_POSTS)
+
+WATCH_LIST_SQL = "WITH" + _WATCHED + """
+SELECT CAST(row_number() OVER (ORDER BY feed) AS INTEGER) AS position, feed
+FROM watched WHERE feed <> ''"""
+
+LISTING_POSTS_SQL = "WITH" + _ALL + """
+SELECT capture_id, feed, fetched_at, post_rank, subreddit, name, ups, created_utc,
+       upvote_ratio, num_comments, total_awards_received
+FROM posts"""
+
+REJECTED_POSTS_SQL = "WITH" + _ALL + """
+SELECT capture_id, feed, post_rank, name, reason FROM rejections WHERE reason IS NOT NULL"""
+
+REJECTED_PAYLOADS_SQL = """
+SELECT DISTINCT capture_id, feed, fetched_at, reason FROM (
+    SELECT capture_id, feed, fetched_at,
+           CASE WHEN body IS NULL THEN 'null_body'
+                WHEN NOT json_valid(body) THEN 'malformed'
+                WHEN coalesce(json_type(body, '$.data.children'), '') <> 'ARRAY'
+                THEN 'no_children' END AS reason
+    FROM listing_payloads
+) WHERE reason IS NOT NULL"""
+
+ESTIMATE_DOWNVOTES_SQL = "WITH" + _ALL + """
+SELECT capture_id, post_rank, ups, upvote_ratio, downs FROM valid"""
+
+CAPTURE_TIMES_SQL = "WITH" + _ALL + """
+SELECT capture_id, post_rank, apicall_date, apicall_time, created_at FROM valid"""
+
+INGEST_POSTS_SQL = "WITH" + _WATCHED + "," + _WATCHED_ONLY + """
+SELECT apicall_date, apicall_time, subreddit, name, ups, downs, created_utc, upvote_ratio,
+       num_comments, total_awards_received, post_rank, created_at
+FROM valid"""

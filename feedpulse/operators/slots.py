@@ -39,3 +39,22 @@ def missing_slots(source: DataFrame, source_date: Column, source_hour: Column,
     tgt = distinct_slots(target, target_date, target_hour, after)
     missing = src.join(tgt, ["dt", "hr"], "left_anti")
     return ordered_positions(missing, F.col("dt"), ["dt", "hr"]).select("dt", "hr", "position")
+
+
+# DuckDB statements of the same results with the default parameters (as of
+# 2025-03-31, 28 days back, empty target tables), used as independent checks.
+MISSING_FACT_SLOTS_SQL = """
+SELECT dt, hr, CAST(row_number() OVER (ORDER BY dt, hr) AS INTEGER) AS position
+FROM (
+    SELECT DISTINCT apicall_date AS dt, TRY_CAST(substr(apicall_time, 1, 2) AS INTEGER) AS hr
+    FROM post_captures
+    WHERE apicall_date > DATE '2025-03-31' - INTERVAL 28 DAY
+)"""
+
+MISSING_METRIC_SLOTS_SQL = """
+SELECT dt, hr, CAST(row_number() OVER (ORDER BY dt, hr) AS INTEGER) AS position
+FROM (
+    SELECT DISTINCT apicall_date AS dt, TRY_CAST(substr(apicall_time, 1, 2) AS INTEGER) AS hr
+    FROM post_captures
+    WHERE apicall_date > DATE '2025-03-31' - INTERVAL 28 DAY AND name IS NOT NULL
+)"""

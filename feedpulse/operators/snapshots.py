@@ -73,3 +73,49 @@ def observed_slots(staged: DataFrame) -> DataFrame:
     return ordered_positions(slots, F.col("snapshotted_on"),
                              ["snapshotted_on", "snapshotted_hour"]).select(
         "snapshotted_on", "snapshotted_hour", "position")
+
+
+# DuckDB statements of the same results, used as independent checks. ``{raw}`` is
+# the raw capture relation: a table name or a parenthesised query.
+STAGED_CTE_TEMPLATE = """
+staged AS (
+    SELECT apicall_date AS snapshotted_on,
+           TRY_CAST(substr(apicall_time, 1, 2) AS INTEGER) AS snapshotted_hour,
+           name AS post_id, apicall_time AS snapshotted_at, subreddit,
+           ups AS upvote_count, downs AS downvote_count, upvote_ratio,
+           num_comments AS comment_count, total_awards_received AS award_count,
+           created_at AS post_created_at
+    FROM {raw} AS raw_rows
+)"""
+
+FACTS_CTE = """
+facts AS (
+    SELECT snapshotted_on, snapshotted_hour, post_id, snapshotted_at, subreddit,
+           upvote_count, downvote_count, upvote_ratio, comment_count, award_count,
+           post_created_at
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY snapshotted_on, snapshotted_hour, post_id
+            ORDER BY snapshotted_at DESC NULLS LAST, subreddit ASC NULLS FIRST,
+                     upvote_count ASC NULLS FIRST, downvote_count ASC NULLS FIRST,
+                     upvote_ratio ASC NULLS FIRST, comment_count ASC NULLS FIRST,
+                     award_count ASC NULLS FIRST, post_created_at ASC NULLS FIRST) AS rn
+        FROM staged WHERE post_id IS NOT NULL
+    ) WHERE rn = 1
+)"""
+
+STAGED_CAPTURES_SQL_TEMPLATE = "WITH" + STAGED_CTE_TEMPLATE + "\nSELECT * FROM staged"
+LATEST_SNAPSHOTS_SQL_TEMPLATE = "WITH" + STAGED_CTE_TEMPLATE + "," + FACTS_CTE + "\nSELECT * FROM facts"
+SNAPSHOT_KEY_VIOLATIONS_SQL_TEMPLATE = "WITH" + STAGED_CTE_TEMPLATE + """
+SELECT snapshotted_on, snapshotted_hour, post_id, count(*)::BIGINT AS rows
+FROM staged GROUP BY ALL
+HAVING post_id IS NULL OR count(*) > 1"""
+OBSERVED_SLOTS_SQL_TEMPLATE = "WITH" + STAGED_CTE_TEMPLATE + """
+SELECT snapshotted_on, snapshotted_hour,
+       CAST(row_number() OVER (ORDER BY snapshotted_on, snapshotted_hour) AS INTEGER) AS position
+FROM (SELECT DISTINCT snapshotted_on, snapshotted_hour FROM staged)"""
+
+STAGED_CAPTURES_SQL = STAGED_CAPTURES_SQL_TEMPLATE.format(raw="post_captures")
+LATEST_SNAPSHOTS_SQL = LATEST_SNAPSHOTS_SQL_TEMPLATE.format(raw="post_captures")
+SNAPSHOT_KEY_VIOLATIONS_SQL = SNAPSHOT_KEY_VIOLATIONS_SQL_TEMPLATE.format(raw="post_captures")
+OBSERVED_SLOTS_SQL = OBSERVED_SLOTS_SQL_TEMPLATE.format(raw="post_captures")
