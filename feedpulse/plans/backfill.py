@@ -73,7 +73,8 @@ def backfill_facts(store: TableStore, raw: DataFrame, as_of: dt.date | str,
     rows = facts.count()
     if rows:
         store.append(facts, "facts")
-    appended = _slot_filter(store.read("facts"), loadable, after)
+    appended = _slot_filter(store.read("facts"), loadable, after).select(
+        *store.schema("facts").fieldNames())
     return BackfillResult(appended, loadable, rows, error)
 
 
@@ -98,5 +99,6 @@ def backfill_metrics(store: TableStore, facts: DataFrame, as_of: dt.date | str,
     rows = metrics.count()
     if rows:
         store.append(metrics, "metrics")
-    appended = _slot_filter(store.read("metrics"), missing, after)
+    appended = _slot_filter(store.read("metrics"), missing, after).select(
+        *store.schema("metrics").fieldNames())
     return BackfillResult(appended, missing, rows)

@@ -57,7 +57,10 @@ class TableStore:
             writer.parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
+        """The table with its declared columns, in declared order."""
+        schema = self.schema(table)
+        df = self.spark.read.schema(schema).parquet(self.path(table))
+        return df.select(*schema.fieldNames())
 
     def append(self, df: DataFrame, table: str) -> None:
         schema, partitions = TABLES[table]
