@@ -24,20 +24,23 @@ COUNTERS = [("upvote_count", "new_upvotes"), ("downvote_count", "new_downvotes")
 
 
 def snapshot_ranks(facts: DataFrame, target_dates: DataFrame | None = None,
-                   context_days: int = 2) -> DataFrame:
+                   context_days: int = 2, only_fact_dates: bool = True) -> DataFrame:
     """Dense rank of each community's slots within every target date's context.
 
     ``target_dates`` (one ``target_date`` column) limits the target dates; by
-    default every date holding facts is one.
+    default every date holding facts is one. With ``only_fact_dates`` off, dates
+    holding no facts are ranked too; pairing does not need them excluded, since
+    such a date has no current facts.
     """
     slots = facts.select("subreddit", *SLOT).distinct()
-    if target_dates is None:
-        target_dates = slots.select(F.col("snapshotted_on").alias("target_date")).distinct()
     served = slots.withColumn(
         "target_date",
         F.explode(F.sequence(F.col("snapshotted_on"),
                              F.date_add(F.col("snapshotted_on"), context_days))))
-    served = served.join(target_dates, "target_date", "left_semi")
+    if target_dates is None and only_fact_dates:
+        target_dates = slots.select(F.col("snapshotted_on").alias("target_date")).distinct()
+    if target_dates is not None:
+        served = served.join(target_dates, "target_date", "left_semi")
     per_target = Window.partitionBy("target_date", "subreddit").orderBy(*SLOT)
     return served.select(
         "target_date", "subreddit", *SLOT,
@@ -51,14 +54,14 @@ def snapshot_deltas(facts: DataFrame, slots: DataFrame | None = None,
     ``slots`` (columns ``dt``, ``hr``) limits the current facts to those slots;
     ``facts`` must then still hold the ``context_days`` dates before each slot.
     """
+    facts = facts.filter(F.col("snapshotted_on").isNotNull()
+                         & F.col("snapshotted_hour").isNotNull())
     target_dates = None
-    current_facts = facts
     if slots is not None:
         wanted = slots.select(F.col("dt").alias("snapshotted_on"),
                               F.col("hr").alias("snapshotted_hour"))
-        current_facts = facts.join(wanted, SLOT, "left_semi")
         target_dates = wanted.select(F.col("snapshotted_on").alias("target_date")).distinct()
-    ranks = snapshot_ranks(facts, target_dates, context_days)
+    ranks = snapshot_ranks(facts, target_dates, context_days, only_fact_dates=False)
     counters = [c for c, _ in COUNTERS]
 
     slot_ranks = ranks.select(
@@ -73,14 +76,22 @@ def snapshot_deltas(facts: DataFrame, slots: DataFrame | None = None,
             "target_date", "slot_rank", "subreddit", "post_id",
             "snapshotted_on", "snapshotted_hour", *counters)
 
-    current = ranked(current_facts).filter(F.col("snapshotted_on") == F.col("target_date"))
-    previous = ranked(facts).select(
-        "target_date", "post_id",
-        (F.col("slot_rank") + 1).alias("slot_rank"),
+    # Each fact's candidates for "previous" are the same post's facts ranked one
+    # lower under the same target date: a RANGE frame of exactly -1 on the rank.
+    # Partitions hold one post's facts of three dates, so a busy community does
+    # not make a large partition.
+    previous = F.struct(
         F.col("snapshotted_on").alias("prev_snapshotted_on"),
         F.col("snapshotted_hour").alias("prev_snapshotted_hour"),
         *[F.col(c).alias("prev_" + c) for c in counters])
-    pairs = current.join(previous, ["target_date", "post_id", "slot_rank"])
+    one_lower = (Window.partitionBy("target_date", "post_id").orderBy("slot_rank")
+                 .rangeBetween(-1, -1))
+    with_previous = ranked(facts).withColumn("_previous", F.collect_list(previous).over(one_lower))
+    current = with_previous.filter(F.col("snapshotted_on") == F.col("target_date"))
+    if slots is not None:
+        current = current.join(wanted, SLOT, "left_semi")
+    pairs = current.select("subreddit", *SLOT, "post_id", *counters,
+                           F.explode("_previous").alias("_p")).select("*", "_p.*")
     return pairs.select(
         "subreddit", "snapshotted_on", "snapshotted_hour", "post_id",
         "prev_snapshotted_on", "prev_snapshotted_hour",

@@ -90,13 +90,25 @@ def _without_copies(matches: DataFrame) -> DataFrame:
             .filter(F.col("_copy") == 1).drop("_copy"))
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Hash-partition pages by capture id when the scan gives fewer partitions than cores.
+
+    Large inputs already arrive in many splits and are left alone; a small table
+    stored as one row group would otherwise be parsed by a single Python worker.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores, "capture_id")
+    return pages
+
+
 def match_pages(pages: DataFrame, rules: Sequence | None = None) -> DataFrame:
     """Apply one rule list (as written) to every page: ``(capture_id, site, fetched_at,
     rule_index, match_index, text)``, text uncleaned. Every landed row is parsed;
     copies of a capture are removed afterwards, which shuffles match rows instead
     of whole pages."""
     fixed = normalise_rules(DEFAULT_RULES if rules is None else rules)
-    cols = pages.select("capture_id", "site", "fetched_at", "html")
+    cols = _spread(pages.select("capture_id", "site", "fetched_at", "html"))
     matches = cols.mapInArrow(lambda it: matches_of_batches(it, fixed), _MATCH_SCHEMA)
     return _without_copies(matches)
 
@@ -109,7 +121,7 @@ def page_rule_matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
     per_site = rules.groupBy("site").agg(
         F.collect_list(F.struct("rule_index", "tag", "attrs")).alias("rules"))
     joined = pages.select("capture_id", "site", "fetched_at", "html").join(per_site, "site")
-    cols = joined.select("capture_id", "site", "fetched_at", "html", "rules")
+    cols = _spread(joined.select("capture_id", "site", "fetched_at", "html", "rules"))
     matches = cols.mapInArrow(lambda it: matches_of_batches(it, None), _MATCH_SCHEMA)
     return _without_copies(matches)
 

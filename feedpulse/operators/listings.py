@@ -84,22 +84,27 @@ def _json_string(child: Column, path: str) -> Column:
     return F.when(_json_type(child, path) == "STRING", F.try_variant_get(child, path, "string"))
 
 
-def listing_posts(payloads: DataFrame, limit: int = MAX_LISTING_POSTS) -> DataFrame:
-    """One row per post among the first ``limit`` (at most 100) children of each listing.
-
-    ``post_rank`` is the 1-based position in the listing. Copies of one landed
-    file give one set of rows. No watch-list or validity filter applies.
+def parse_listings(payloads: DataFrame, limit: int = MAX_LISTING_POSTS) -> DataFrame:
+    """Parse each landed body once into narrow rows.
+
+    A body that gives posts yields one row per post among its first ``limit``
+    (at most 100) children, with ``post_rank`` its 1-based position; a body that
+    gives no listing yields one row with its ``payload_reason`` and no post. An
+    empty listing yields one row with neither. Copies of a landed file give
+    identical rows, which are dropped.
     """
     take = max(0, min(int(limit), MAX_LISTING_POSTS))
-    _, children = _children(F.col("body"))
-    listings = payloads.select("capture_id", "feed", "fetched_at", children.alias("children"))
-    listings = listings.filter(F.col("children").isNotNull() & F.lit(take > 0))
-    exploded = listings.select(
-        "capture_id", "feed", "fetched_at",
-        F.posexplode(F.slice("children", 1, max(take, 1))).alias("pos", "child"))
+    parsed, children = _children(F.col("body"))
+    reason = (F.when(F.col("body").isNull(), "null_body")
+              .when(parsed.isNull(), "malformed")
+              .when(children.isNull(), "no_children"))
+    kept = F.slice(children, 1, max(take, 1)) if take else F.array().cast("array<variant>")
+    exploded = payloads.select(
+        "capture_id", "feed", "fetched_at", reason.alias("payload_reason"),
+        F.posexplode_outer(kept).alias("pos", "child"))
     child = F.col("child")
-    posts = exploded.select(
-        "capture_id", "feed", "fetched_at",
+    rows = exploded.select(
+        "capture_id", "feed", "fetched_at", "payload_reason",
         (F.col("pos") + 1).cast("smallint").alias("post_rank"),
         _json_string(child, "$.data.subreddit").alias("subreddit"),
         _json_string(child, "$.data.name").alias("name"),
@@ -109,7 +114,27 @@ def listing_posts(payloads: DataFrame, limit: int = MAX_LISTING_POSTS) -> DataFr
         _json_int(child, "$.data.num_comments").alias("num_comments"),
         _json_int(child, "$.data.total_awards_received").alias("total_awards_received"),
     )
-    return posts.distinct()
+    return rows.distinct()
+
+
+def posts_of(parsed: DataFrame) -> DataFrame:
+    """The post rows of ``parse_listings`` output."""
+    return parsed.filter(F.col("post_rank").isNotNull()).select(*POST_COLUMNS)
+
+
+def payload_rejections_of(parsed: DataFrame) -> DataFrame:
+    """The rejected-payload rows of ``parse_listings`` output."""
+    return (parsed.filter(F.col("payload_reason").isNotNull())
+            .select("capture_id", "feed", "fetched_at", F.col("payload_reason").alias("reason")))
+
+
+def listing_posts(payloads: DataFrame, limit: int = MAX_LISTING_POSTS) -> DataFrame:
+    """One row per post among the first ``limit`` (at most 100) children of each listing.
+
+    ``post_rank`` is the 1-based position in the listing. Copies of one landed
+    file give one set of rows. No watch-list or validity filter applies.
+    """
+    return posts_of(parse_listings(payloads, limit))
 
 
 def post_rejection(posts: DataFrame) -> Column:

@@ -26,21 +26,29 @@ class IngestResult:
     appended: dict[str, int]
 
 
+def date_bounds(df: DataFrame, date_col: str) -> tuple | None:
+    """Smallest and largest ``date_col`` of ``df``, or None when it has no dates."""
+    bounds = df.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return None
+    return bounds["lo"], bounds["hi"]
+
+
 def append_new_captures(store: TableStore, df: DataFrame, table: str,
-                        date_col: str | None = None) -> int:
+                        date_col: str | None = None, bounds: tuple | None = None) -> int:
     """Append the rows of ``df`` whose capture id ``table`` does not hold yet.
 
-    When the table is date-partitioned, only the dates ``df`` spans are scanned.
-    Returns the number of rows appended.
+    For a date-partitioned table only the dates in ``bounds`` (those ``df`` spans)
+    are scanned for held ids. ``df`` should be cheap to recompute (checkpointed
+    upstream): it is counted, then written. Returns the number of rows appended.
     """
     existing = store.read(table)
     if date_col is not None:
-        bounds = df.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
+        if bounds is None:
             return 0
-        existing = existing.filter(F.col(date_col).between(bounds["lo"], bounds["hi"]))
+        existing = existing.filter(F.col(date_col).between(*bounds))
     held = existing.select("capture_id").distinct()
-    new_rows = df.join(held, "capture_id", "left_anti").checkpoint(eager=True)
+    new_rows = df.join(held, "capture_id", "left_anti")
     count = new_rows.count()
     if count:
         store.append(new_rows, table)
@@ -56,14 +64,16 @@ def ingest_posts(store: TableStore, payloads: DataFrame, watched: DataFrame) ->
     """
     store.ensure("raw_posts", "rejected_posts", "rejected_payloads")
     mine = listings.watched_payloads(payloads, watched)
-    posts = listings.listing_posts(mine).checkpoint(eager=True)
+    parsed = listings.parse_listings(mine).checkpoint(eager=True)
+    posts = listings.posts_of(parsed)
+    raw = listings.raw_post_rows(posts)
     appended = {
         store.name("raw_posts"): append_new_captures(
-            store, listings.raw_post_rows(posts), "raw_posts", "apicall_date"),
+            store, raw, "raw_posts", "apicall_date", date_bounds(raw, "apicall_date")),
         store.name("rejected_posts"): append_new_captures(
             store, listings.rejected_posts(posts), "rejected_posts"),
         store.name("rejected_payloads"): append_new_captures(
-            store, listings.rejected_payloads(mine), "rejected_payloads"),
+            store, listings.payload_rejections_of(parsed), "rejected_payloads"),
     }
     return IngestResult(appended)
 
@@ -76,15 +86,16 @@ def ingest_headlines(store: TableStore, pages: DataFrame, site_rules: DataFrame)
     """
     store.ensure("headlines", "invalid_rules")
     rules = hl.parse_site_rules(site_rules)
-    titles = hl.page_titles(hl.page_rule_matches(pages, rules))
+    titles = hl.page_titles(hl.page_rule_matches(pages, rules)).checkpoint(eager=True)
     rows = titles.select(
         F.to_date("fetched_at").alias("scrape_date"),
         F.date_format("fetched_at", "HH:mm:ss").alias("scrape_time"),
         "site", "title", "capture_id")
-    appended = {store.name("headlines"): append_new_captures(store, rows, "headlines", "scrape_date")}
+    appended = {store.name("headlines"): append_new_captures(
+        store, rows, "headlines", "scrape_date", date_bounds(rows, "scrape_date"))}
     invalid = hl.invalid_site_rules(site_rules)
     known = store.read("invalid_rules").select("site", "rule_index")
-    new_invalid = invalid.join(known, ["site", "rule_index"], "left_anti").checkpoint(eager=True)
+    new_invalid = invalid.join(known, ["site", "rule_index"], "left_anti")
     reported = new_invalid.count()
     if reported:
         store.append(new_invalid, "invalid_rules")
