@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedpulse import schemas
+from feedpulse.session import checkpoint_dir
 
 # Table name -> (schema, partition columns).
 TABLES: dict[str, tuple[StructType, list[str]]] = {
@@ -34,6 +35,8 @@ class TableStore:
         self.spark = spark
         self.root = root
         self.prefix = prefix
+        # Jobs writing these tables checkpoint intermediate results there.
+        checkpoint_dir(spark)
 
     def name(self, table: str) -> str:
         return self.prefix + table

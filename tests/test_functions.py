@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from feedpulse.functions import clean_title, epoch_seconds_text, estimate_downvotes, hour_of_time
@@ -52,3 +54,10 @@ def test_clean_title_strips_python_whitespace_only(spark):
     want = [None if c is None else c.strip().replace("\n", " ") for c in cases]
     assert got == want
     assert got[0] == "A  b\r c\td"
+
+
+def test_relational_reads_one_predicate_per_date():
+    from feedpulse.sources.relational import date_predicates
+    days = [dt.date(2025, 3, 2), dt.date(2025, 3, 1), dt.date(2025, 3, 2)]
+    assert date_predicates(days) == ["snapshotted_on = DATE '2025-03-01'",
+                                     "snapshotted_on = DATE '2025-03-02'"]

@@ -10,6 +10,7 @@ from feedpulse import schemas
 from feedpulse.operators import headlines
 from feedpulse.operators.html_match import match_rules
 
+# A front page made up for the tests, with nesting, entities, a script decoy and a comment.
 PAGE = """<h2> Alpha
 beta </h2>
 <div class="big headline"><b>Gam</b>ma &amp; co</div>

@@ -27,6 +27,7 @@ def _body(feed, n, start=0):
 
 
 def _payload_rows():
+    """Made up for the tests: twelve captures of three feeds, one cut off, one landed twice."""
     rows = []
     for k in range(12):
         feed = ["a", "b", "zz"][k % 3]

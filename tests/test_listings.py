@@ -18,6 +18,7 @@ def _payloads(spark, bodies):
     return spark.createDataFrame(rows, schemas.LISTING_PAYLOADS)
 
 
+# Listing bodies below are made up for the tests, in the shape of landed responses.
 def _listing(children):
     return json.dumps({"kind": "Listing", "data": {"after": None, "children": [
         {"kind": "t3", "data": c} for c in children]}})
@@ -75,6 +76,7 @@ def test_cap_and_copies(spark):
 
 
 def test_rejected_payload_reasons(spark):
+    # Made up for the test: a cut-off body, an error body and other unusable shapes.
     bodies = [None, '{"data": {"children": [', '{"message": "Too Many Requests", "error": 429}',
               '{"data": {"children": []}}', "null", '{"data": {"children": {}}}']
     got = {r["capture_id"]: r["reason"]
