@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from feedpulse.functions.text import clean_title
 from feedpulse.operators.html_match import matches_of_batches
+from feedpulse.operators.sizing import broadcast_if_small
 
 # Rules used when no site list is given: any h2, anything of class "headline",
 # and story links.
@@ -120,7 +121,8 @@ def page_rule_matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """
     per_site = rules.groupBy("site").agg(
         F.collect_list(F.struct("rule_index", "tag", "attrs")).alias("rules"))
-    joined = pages.select("capture_id", "site", "fetched_at", "html").join(per_site, "site")
+    joined = pages.select("capture_id", "site", "fetched_at", "html").join(
+        broadcast_if_small(per_site), "site")
     cols = _spread(joined.select("capture_id", "site", "fetched_at", "html", "rules"))
     matches = cols.mapInArrow(lambda it: matches_of_batches(it, None), _MATCH_SCHEMA)
     return _without_copies(matches)

@@ -18,6 +18,7 @@ from feedpulse.functions.counters import (
     estimate_downvotes,
 )
 from feedpulse.operators.positions import ordered_positions
+from feedpulse.operators.sizing import broadcast_if_small
 
 # A listing request returns at most this many posts.
 MAX_LISTING_POSTS = 100
@@ -99,9 +100,13 @@ def parse_listings(payloads: DataFrame, limit: int = MAX_LISTING_POSTS) -> DataF
               .when(parsed.isNull(), "malformed")
               .when(children.isNull(), "no_children"))
     kept = F.slice(children, 1, max(take, 1)) if take else F.array().cast("array<variant>")
-    exploded = payloads.select(
-        "capture_id", "feed", "fetched_at", reason.alias("payload_reason"),
-        F.posexplode_outer(kept).alias("pos", "child"))
+    # Parse in a projection below the explode, so each body is parsed once rather
+    # than once per exploded post.
+    listings = payloads.select(
+        "capture_id", "feed", "fetched_at", reason.alias("payload_reason"), kept.alias("kept"))
+    exploded = listings.select(
+        "capture_id", "feed", "fetched_at", "payload_reason",
+        F.posexplode_outer("kept").alias("pos", "child"))
     child = F.col("child")
     rows = exploded.select(
         "capture_id", "feed", "fetched_at", "payload_reason",
@@ -174,8 +179,12 @@ def raw_post_rows(posts: DataFrame) -> DataFrame:
 
 
 def watched_payloads(payloads: DataFrame, watched: DataFrame) -> DataFrame:
-    """Payloads whose feed equals a watched entry exactly."""
-    return payloads.join(watched.select("feed"), "feed", "left_semi")
+    """Payloads whose feed equals a watched entry exactly.
+
+    The watch list is broadcast when its size allows, so payload bodies are not
+    shuffled for the filter.
+    """
+    return payloads.join(broadcast_if_small(watched.select("feed")), "feed", "left_semi")
 
 
 # DuckDB statements of the same results, used as independent checks.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.counters import hour_of_time
 from feedpulse.operators import deltas, slots, snapshots
+from feedpulse.operators.sizing import broadcast_if_small
 from feedpulse.plans.storage import TableStore
 
 
@@ -34,7 +35,8 @@ class BackfillResult:
 
 
 def _slot_filter(df: DataFrame, loaded: DataFrame, after: dt.date) -> DataFrame:
-    wanted = loaded.select(F.col("dt").alias("snapshotted_on"), F.col("hr").alias("snapshotted_hour"))
+    wanted = broadcast_if_small(
+        loaded.select(F.col("dt").alias("snapshotted_on"), F.col("hr").alias("snapshotted_hour")))
     return (df.filter(F.col("snapshotted_on") > F.lit(after))
             .join(wanted, ["snapshotted_on", "snapshotted_hour"], "left_semi"))
 
