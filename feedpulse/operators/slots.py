@@ -23,22 +23,34 @@ def window_start(as_of: dt.date | str, lookback_days: int) -> dt.date:
 
 
 def distinct_slots(df: DataFrame, date_col: Column, hour_col: Column,
-                   after: dt.date) -> DataFrame:
-    """Distinct ``(dt, hr)`` of ``df`` dated after ``after``."""
-    return (df.filter(date_col > F.lit(after))
-            .select(date_col.alias("dt"), hour_col.cast("int").alias("hr"))
-            .distinct())
+                   after: dt.date, flag: Column | None = None) -> DataFrame:
+    """Distinct ``(dt, hr)`` of ``df`` dated after ``after``.
+
+    With ``flag``, a ``flagged`` column tells whether any row of the slot has it set.
+    """
+    rows = df.filter(date_col > F.lit(after))
+    if flag is None:
+        return rows.select(date_col.alias("dt"), hour_col.cast("int").alias("hr")).distinct()
+    return (rows.groupBy(date_col.alias("dt"), hour_col.cast("int").alias("hr"))
+            .agg(F.coalesce(F.bool_or(flag), F.lit(False)).alias("flagged")))
 
 
 def missing_slots(source: DataFrame, source_date: Column, source_hour: Column,
                   target: DataFrame, target_date: Column, target_hour: Column,
-                  as_of: dt.date | str, lookback_days: int = 28) -> DataFrame:
-    """Source slots in the window that the target lacks, with 1-based ``position``."""
+                  as_of: dt.date | str, lookback_days: int = 28,
+                  flag: Column | None = None) -> DataFrame:
+    """Source slots in the window that the target lacks, with 1-based ``position``.
+
+    ``flag`` (a condition on source rows) adds ``flagged``: whether any source
+    row of the slot meets it.
+    """
     after = window_start(as_of, lookback_days)
-    src = distinct_slots(source, source_date, source_hour, after)
+    src = distinct_slots(source, source_date, source_hour, after, flag)
     tgt = distinct_slots(target, target_date, target_hour, after)
     missing = src.join(tgt, ["dt", "hr"], "left_anti")
-    return ordered_positions(missing, F.col("dt"), ["dt", "hr"]).select("dt", "hr", "position")
+    extra = [] if flag is None else ["flagged"]
+    return ordered_positions(missing, F.col("dt"), ["dt", "hr"]).select(
+        "dt", "hr", "position", *extra)
 
 
 # DuckDB statements of the same results with the default parameters (as of

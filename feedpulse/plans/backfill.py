@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.counters import hour_of_time
 from feedpulse.operators import deltas, slots, snapshots
 from feedpulse.operators.sizing import broadcast_if_small
 from feedpulse.plans.storage import TableStore
@@ -52,17 +51,14 @@ def backfill_facts(store: TableStore, raw: DataFrame, as_of: dt.date | str,
     store.ensure("facts")
     after = slots.window_start(as_of, lookback_days)
     stored = store.read("facts")
+    staged = snapshots.stage_captures(raw.filter(F.col("apicall_date") > F.lit(after)))
     missing = slots.missing_slots(
-        raw, F.col("apicall_date"), hour_of_time(F.col("apicall_time")),
+        staged, F.col("snapshotted_on"), F.col("snapshotted_hour"),
         stored, F.col("snapshotted_on"), F.col("snapshotted_hour"), as_of, lookback_days,
+        flag=F.col("post_id").isNull(),
     ).checkpoint(eager=True)
-    staged = snapshots.stage_captures(raw.filter(F.col("apicall_date") > F.lit(after)))
-    in_missing = _slot_filter(staged, missing, after)
-    first_bad = (in_missing.filter(F.col("post_id").isNull())
-                 .join(missing.select(F.col("dt").alias("snapshotted_on"),
-                                      F.col("hr").alias("snapshotted_hour"), "position"),
-                       ["snapshotted_on", "snapshotted_hour"])
-                 .agg(F.min("position").alias("p")).first()["p"])
+    first_bad = missing.filter("flagged").agg(F.min("position").alias("p")).first()["p"]
+    missing = missing.drop("flagged")
     error = None
     loadable = missing
     if first_bad is not None:
@@ -71,13 +67,11 @@ def backfill_facts(store: TableStore, raw: DataFrame, as_of: dt.date | str,
         error = KeyViolation(
             f"raw rows of slot {bad['dt']} hour {bad['hr']} lack a post id; "
             f"{first_bad - 1} earlier slot(s) loaded, the rest not")
-    facts = snapshots.latest_snapshots(_slot_filter(staged, loadable, after)).checkpoint(eager=True)
-    rows = facts.count()
-    if rows:
-        store.append(facts, "facts")
+    # One write for all loadable slots; what landed is read back from the table.
+    store.append(snapshots.latest_snapshots(_slot_filter(staged, loadable, after)), "facts")
     appended = _slot_filter(store.read("facts"), loadable, after).select(
         *store.schema("facts").fieldNames())
-    return BackfillResult(appended, loadable, rows, error)
+    return BackfillResult(appended, loadable, appended.count(), error)
 
 
 def backfill_metrics(store: TableStore, facts: DataFrame, as_of: dt.date | str,
@@ -97,10 +91,7 @@ def backfill_metrics(store: TableStore, facts: DataFrame, as_of: dt.date | str,
     ).checkpoint(eager=True)
     context = facts.filter(F.col("snapshotted_on") > F.lit(after - dt.timedelta(days=context_days)))
     metrics = deltas.hourly_metrics(deltas.snapshot_deltas(context, missing, context_days))
-    metrics = metrics.checkpoint(eager=True)
-    rows = metrics.count()
-    if rows:
-        store.append(metrics, "metrics")
+    store.append(metrics, "metrics")
     appended = _slot_filter(store.read("metrics"), missing, after).select(
         *store.schema("metrics").fieldNames())
-    return BackfillResult(appended, missing, rows)
+    return BackfillResult(appended, missing, appended.count())
