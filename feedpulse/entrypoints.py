@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.functions.text import clean_title
-from feedpulse.operators import deltas, headlines, listings, slots, snapshots
+from feedpulse.operators import deltas, headlines, listings, reports, slots, snapshots
 from feedpulse.plans import backfill, ingest, runs
 from feedpulse.plans.storage import TableStore
 from feedpulse.session import scratch_dir
@@ -253,3 +253,20 @@ def trial_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
         read_watch_lists(spark, data_dir), read_page_captures(spark, data_dir),
         read_site_rules(spark, data_dir), as_of, lookback_days)
     return report.to_frame(spark)
+
+
+# Reports ---------------------------------------------------------------------
+
+def daily_community_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community and date: hours with pairs, pairs and summed changes of the day."""
+    return reports.daily_community_metrics(hourly_metrics(spark, data_dir))
+
+
+def rising_posts(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Per community and hour, the posts that gained the most upvotes since the previous hour."""
+    return reports.rising_posts(snapshot_deltas(spark, data_dir), top)
+
+
+def headline_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and headline: first and last capture showing it, and how many did."""
+    return reports.headline_lifetimes(page_titles(spark, data_dir))

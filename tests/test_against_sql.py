@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedpulse import entrypoints
 from feedpulse.functions.text import CLEAN_TITLES_SQL
-from feedpulse.operators import deltas, listings, slots, snapshots
+from feedpulse.operators import deltas, listings, reports, slots, snapshots
 
 CASES = {
     "staged_captures": snapshots.STAGED_CAPTURES_SQL,
@@ -37,6 +37,8 @@ CASES = {
     "capture_times": listings.CAPTURE_TIMES_SQL,
     "ingest_posts": listings.INGEST_POSTS_SQL,
     "clean_titles": CLEAN_TITLES_SQL,
+    "daily_community_metrics": reports.DAILY_COMMUNITY_METRICS_SQL,
+    "rising_posts": reports.RISING_POSTS_SQL,
 }
 FOLDERS = ["sf0.01", "odd"]
 

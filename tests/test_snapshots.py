@@ -123,3 +123,28 @@ def test_observed_slots_are_numbered_oldest_first(spark):
            for r in snapshots.observed_slots(staged).orderBy("position").collect()]
     assert got[0] == (D1, 0, 1) and got[-1] == (D6, 0, len(got))
     assert len(got) == 8
+
+
+def test_reports_roll_up_and_rank(spark):
+    from feedpulse.operators import reports
+    facts = _facts(spark)
+    daily = reports.daily_community_metrics(deltas.hourly_metrics(deltas.snapshot_deltas(facts)))
+    got = {(r["subreddit"], r["snapshotted_on"]): (r["paired_hours"], r["upvotes"], r["awards"])
+           for r in daily.collect()}
+    assert got == {("a", D1): (2, 13, 1), ("b", D3): (1, -10, None), (None, D2): (1, 2, 0)}
+    rising = reports.rising_posts(deltas.snapshot_deltas(facts), top=1)
+    top_11 = rising.filter((F.col("snapshotted_hour") == 11)).collect()
+    assert [(r["post_id"], r["new_upvotes"], r["rank"]) for r in top_11] == [("p1", 8, 1)]
+
+
+def test_headline_lifetimes(spark):
+    import datetime as _dt
+    from feedpulse.operators import reports
+    t0 = _dt.datetime(2024, 1, 1, 8, 0)
+    titles = spark.createDataFrame(
+        [(1, "s", t0, 1, "A"), (2, "s", t0 + _dt.timedelta(hours=3), 1, "A"),
+         (2, "s", t0 + _dt.timedelta(hours=3), 2, "B"), (3, "t", t0, 1, "A")],
+        "capture_id bigint, site string, fetched_at timestamp_ntz, position int, title string")
+    got = {(r["site"], r["title"]): (r["captures"], r["hours_shown"])
+           for r in reports.headline_lifetimes(titles).collect()}
+    assert got == {("s", "A"): (2, 3.0), ("s", "B"): (1, 0.0), ("t", "A"): (1, 0.0)}
