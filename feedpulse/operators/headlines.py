@@ -84,22 +84,23 @@ def normalise_rules(rules: Sequence) -> list[tuple[int, str | None, dict[str, st
 
 
 def _without_copies(matches: DataFrame) -> DataFrame:
-    """Keep one of each ``(capture_id, rule_index, match_index)``: copies of a page match alike."""
-    by_match = Window.partitionBy("capture_id", "rule_index", "match_index").orderBy("text")
-    return (matches.repartition("capture_id")
-            .withColumn("_copy", F.row_number().over(by_match))
-            .filter(F.col("_copy") == 1).drop("_copy"))
+    """Keep one of each match row: copies of a landed page match alike.
+
+    A hash aggregate drops copies inside each map task before the shuffle, so a
+    capture landed many times does not load one task.
+    """
+    return matches.distinct()
 
 
 def _spread(pages: DataFrame) -> DataFrame:
-    """Hash-partition pages by capture id when the scan gives fewer partitions than cores.
+    """Spread pages round-robin when the scan gives fewer partitions than cores.
 
     Large inputs already arrive in many splits and are left alone; a small table
     stored as one row group would otherwise be parsed by a single Python worker.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores, "capture_id")
+        return pages.repartition(cores)
     return pages
 
 
@@ -131,12 +132,11 @@ def page_rule_matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
 def page_titles(matches: DataFrame) -> DataFrame:
     """Cleaned titles, first occurrence kept per capture, numbered in rule then document order.
 
-    Both windows are partitioned by (a superset of) the capture id, so matches
-    already partitioned by capture id, as ``match_pages`` and ``page_rule_matches``
-    return them, are not shuffled again.
+    Both windows are partitioned by (a superset of) the capture id, so they share
+    one shuffle on it; a partition holds the matches of whole pages.
     """
     order = [F.col("rule_index"), F.col("match_index")]
-    cleaned = matches.withColumn("title", clean_title(F.col("text")))
+    cleaned = matches.repartition("capture_id").withColumn("title", clean_title(F.col("text")))
     first = Window.partitionBy("capture_id", "title").orderBy(*order)
     kept = cleaned.withColumn("_seen", F.row_number().over(first)).filter(F.col("_seen") == 1)
     numbered = kept.withColumn(

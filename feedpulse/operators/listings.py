@@ -43,7 +43,8 @@ def watch_list(watch_lists: DataFrame, list_name: str = "main") -> DataFrame:
                .select(F.explode(F.split("feeds", ",", -1)).alias("feed"))
                .filter(F.col("feed") != "")
                .distinct())
-    numbered = ordered_positions(entries, F.substring("feed", 1, 1), ["feed"])
+    # Prefixes sort like the entries they start, so they can bucket the numbering.
+    numbered = ordered_positions(entries, F.substring("feed", 1, 4), ["feed"])
     return numbered.select("position", "feed")
 
 

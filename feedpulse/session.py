@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.parquet.mergeSchema": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # HTML pages reach tens of KB; smaller Arrow batches bound Python worker memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
