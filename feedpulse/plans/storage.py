@@ -28,6 +28,15 @@ TABLES: dict[str, tuple[StructType, list[str]]] = {
 }
 
 
+# Row order within written files: slot-first, so row-group statistics let a read
+# of a few hours skip the rest of a date.
+WRITE_ORDER: dict[str, list[str]] = {
+    "facts": ["snapshotted_on", "snapshotted_hour", "post_id"],
+    "metrics": ["subreddit", "snapshotted_on", "snapshotted_hour"],
+    "raw_posts": ["apicall_date", "apicall_time"],
+}
+
+
 class TableStore:
     """The job tables under ``root``; ``prefix`` (such as ``test_``) renames every table."""
 
@@ -67,7 +76,10 @@ class TableStore:
 
     def append(self, df: DataFrame, table: str) -> None:
         schema, partitions = TABLES[table]
-        writer = df.select(*schema.fieldNames()).write.mode("append")
+        rows = df.select(*schema.fieldNames())
+        if table in WRITE_ORDER:
+            rows = rows.sortWithinPartitions(*WRITE_ORDER[table])
+        writer = rows.write.mode("append")
         if partitions:
             writer = writer.partitionBy(*partitions)
         writer.parquet(self.path(table))
