@@ -100,3 +100,29 @@ def test_fixed_rule_list_over_pages(spark):
            headlines.match_pages(pages).orderBy("rule_index", "match_index").collect()]
     assert got[0] == (1, 1, " Alpha\nbeta ")
     assert (2, 1, "Gamma & co") in got and (2, 2, "Delta") in got
+
+
+def test_page_titles_of_landed_pages_equal_a_plain_python_run(spark, data_root):
+    import os
+
+    from feedpulse import entrypoints
+    path = os.path.join(data_root, "odd")
+    rules = {}
+    for r in entrypoints.site_rules(spark, path).collect():
+        rules.setdefault(r["site"], []).append(
+            (r["rule_index"], r["tag"], None if r["attrs"] is None else dict(r["attrs"])))
+    want, seen_captures = [], set()
+    pages = spark.read.parquet(os.path.join(path, "page_captures.parquet")).collect()
+    for page in pages:
+        if page["capture_id"] in seen_captures or page["site"] not in rules or page["html"] is None:
+            continue
+        seen_captures.add(page["capture_id"])
+        kept = []
+        for _, _, text in match_rules(page["html"], sorted(rules[page["site"]], key=lambda x: x[0])):
+            title = text.strip().replace("\n", " ")
+            if title not in kept:
+                kept.append(title)
+        want += [(page["capture_id"], i + 1, t) for i, t in enumerate(kept)]
+    got = entrypoints.page_titles(spark, path).select("capture_id", "position", "title")
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert len(want) > 0
