@@ -24,7 +24,7 @@ def _listing(children):
         {"kind": "t3", "data": c} for c in children]}})
 
 
-FIXTURE = _listing([
+SAMPLE_LISTING = _listing([
     {"subreddit": "a", "name": "p1", "ups": 100, "created_utc": 1704103200, "upvote_ratio": 0.8,
      "num_comments": 3, "total_awards_received": 1, "downs": 999},
     {"subreddit": "a", "name": "p2", "ups": 0, "created_utc": 1704103200, "upvote_ratio": 0.0},
@@ -34,7 +34,7 @@ FIXTURE = _listing([
 
 
 def test_valid_posts_keep_ranks_and_estimates(spark):
-    posts = listings.listing_posts(_payloads(spark, [FIXTURE]))
+    posts = listings.listing_posts(_payloads(spark, [SAMPLE_LISTING]))
     raw = listings.raw_post_rows(posts)
     got = {r["name"]: r for r in raw.collect()}
     assert set(got) == {"p1", "p3"}
@@ -99,7 +99,7 @@ def test_watch_list_entries_are_exact_and_code_point_ordered(spark):
 
 def test_watched_payloads_match_feed_exactly(spark):
     payloads = spark.createDataFrame(
-        [(1, "World", FETCHED, FETCHED, FIXTURE), (2, "world", FETCHED, FETCHED, FIXTURE)],
+        [(1, "World", FETCHED, FETCHED, SAMPLE_LISTING), (2, "world", FETCHED, FETCHED, SAMPLE_LISTING)],
         schemas.LISTING_PAYLOADS)
     watched = spark.createDataFrame([("world",)], "feed string")
     kept = listings.watched_payloads(payloads, watched)
