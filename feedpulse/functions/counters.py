@@ -26,6 +26,12 @@ def estimate_downvotes(ups: Column, ratio: Column) -> Column:
     return F.when(usable, estimate.try_cast("int"))
 
 
+def _clock_text(stamp: Column) -> Column:
+    # Built from the fields of a zone-less timestamp: formatting would first cast
+    # it to the session zone, which shifts wall clocks that fall in a DST gap.
+    return F.format_string("%02d:%02d:%02d", F.hour(stamp), F.minute(stamp), F.second(stamp))
+
+
 def epoch_seconds_text(seconds: Column) -> Column:
     """Epoch seconds as ``yyyy-MM-dd HH:mm:ss`` in UTC, any fraction dropped.
 
@@ -35,7 +41,8 @@ def epoch_seconds_text(seconds: Column) -> Column:
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     in_range = whole.between(_MIN_EPOCH, _MAX_EPOCH)
     stamp = F.timestamp_add("SECOND", F.when(in_range, whole), epoch)
-    return F.date_format(stamp, "yyyy-MM-dd HH:mm:ss")
+    day = F.format_string("%04d-%02d-%02d", F.year(stamp), F.month(stamp), F.dayofmonth(stamp))
+    return F.when(stamp.isNotNull(), F.concat_ws(" ", day, _clock_text(stamp)))
 
 
 def capture_date(fetched_at: Column) -> Column:
@@ -44,8 +51,8 @@ def capture_date(fetched_at: Column) -> Column:
 
 
 def capture_time(fetched_at: Column) -> Column:
-    """Time of day of a zone-less capture timestamp as ``HH:mm:ss``."""
-    return F.date_format(fetched_at, "HH:mm:ss")
+    """Time of day of a zone-less capture timestamp as ``HH:mm:ss``, fractions dropped."""
+    return F.when(fetched_at.isNotNull(), _clock_text(fetched_at))
 
 
 def hour_of_time(time_text: Column) -> Column:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.functions.counters import capture_date, capture_time
 from feedpulse.operators import headlines as hl
 from feedpulse.operators import listings
 from feedpulse.plans.storage import TableStore
@@ -88,8 +89,8 @@ def ingest_headlines(store: TableStore, pages: DataFrame, site_rules: DataFrame)
     rules = hl.parse_site_rules(site_rules)
     titles = hl.page_titles(hl.page_rule_matches(pages, rules)).checkpoint(eager=True)
     rows = titles.select(
-        F.to_date("fetched_at").alias("scrape_date"),
-        F.date_format("fetched_at", "HH:mm:ss").alias("scrape_time"),
+        capture_date(F.col("fetched_at")).alias("scrape_date"),
+        capture_time(F.col("fetched_at")).alias("scrape_time"),
         "site", "title", "capture_id")
     appended = {store.name("headlines"): append_new_captures(
         store, rows, "headlines", "scrape_date", date_bounds(rows, "scrape_date"))}

@@ -41,6 +41,21 @@ def test_epoch_text_is_utc_whatever_the_session_zone(spark):
                    None, None]
 
 
+def test_capture_times_ignore_the_session_zone_even_in_a_dst_gap(spark):
+    from feedpulse.functions import capture_date, capture_time
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2025-03-09 02:30:15.9",), (None,)], "s string").select(
+            F.col("s").cast("timestamp_ntz").alias("t"))
+        got = [tuple(r) for r in df.select(capture_date(F.col("t")), capture_time(F.col("t")),
+                                           epoch_seconds_text(F.lit(1741487415.0))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [(dt.date(2025, 3, 9), "02:30:15", "2025-03-09 02:30:15"),
+                   (None, None, "2025-03-09 02:30:15")]
+
+
 def test_hour_of_time(spark):
     df = spark.createDataFrame([("00:08:00",), ("23:59:59",), ("09:00:01",)], "t string")
     assert [r[0] for r in df.select(hour_of_time(F.col("t"))).collect()] == [0, 23, 9]
