@@ -147,7 +147,7 @@ def capture_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_metrics(spark: SparkSession, data_dir: str, list_name: str = "main") -> DataFrame:
     """Hourly metrics straight from watched, valid listing posts, writing nothing."""
-    watched = listings.watch_list(read_watch_lists(spark, data_dir), list_name)
+    watched = listings.watch_entries(read_watch_lists(spark, data_dir), list_name)
     posts = listings.listing_posts(listings.watched_payloads(_payloads(spark, data_dir), watched))
     raw = listings.raw_post_rows(posts).filter(F.col("name").isNotNull())
     facts = snapshots.latest_snapshots(snapshots.stage_captures(raw))
@@ -193,7 +193,7 @@ def _store(spark: SparkSession, label: str, prefix: str = "") -> TableStore:
 
 
 def _watched(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
-    return listings.watch_list(read_watch_lists(spark, data_dir), list_name)
+    return listings.watch_entries(read_watch_lists(spark, data_dir), list_name)
 
 
 def ingest_posts(spark: SparkSession, data_dir: str, list_name: str = "main") -> DataFrame:

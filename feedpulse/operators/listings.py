@@ -33,16 +33,21 @@ RAW_COLUMNS = ["apicall_date", "apicall_time", "subreddit", "name", "ups", "down
                "post_rank", "created_at"]
 
 
-def watch_list(watch_lists: DataFrame, list_name: str = "main") -> DataFrame:
-    """Distinct feeds of the named list, numbered in code-point order.
+def watch_entries(watch_lists: DataFrame, list_name: str = "main") -> DataFrame:
+    """Distinct feeds of the named list (one ``feed`` column), unnumbered.
 
     Entries are kept exactly as written (no trimming, case kept); empty entries
     are dropped.
     """
-    entries = (watch_lists.filter(F.col("list_name") == list_name)
-               .select(F.explode(F.split("feeds", ",", -1)).alias("feed"))
-               .filter(F.col("feed") != "")
-               .distinct())
+    return (watch_lists.filter(F.col("list_name") == list_name)
+            .select(F.explode(F.split("feeds", ",", -1)).alias("feed"))
+            .filter(F.col("feed") != "")
+            .distinct())
+
+
+def watch_list(watch_lists: DataFrame, list_name: str = "main") -> DataFrame:
+    """Distinct feeds of the named list, numbered in code-point order (see ``watch_entries``)."""
+    entries = watch_entries(watch_lists, list_name)
     # Prefixes sort like the entries they start, so they can bucket the numbering.
     numbered = ordered_positions(entries, F.substring("feed", 1, 4), ["feed"])
     return numbered.select("position", "feed")

@@ -33,11 +33,15 @@ class BackfillResult:
     error: KeyViolation | None = None
 
 
-def _slot_filter(df: DataFrame, loaded: DataFrame, after: dt.date) -> DataFrame:
-    wanted = broadcast_if_small(
+def _slot_keys(loaded: DataFrame) -> DataFrame:
+    """The slots of ``loaded`` under fact column names, broadcast when small."""
+    return broadcast_if_small(
         loaded.select(F.col("dt").alias("snapshotted_on"), F.col("hr").alias("snapshotted_hour")))
+
+
+def _slot_filter(df: DataFrame, keys: DataFrame, after: dt.date) -> DataFrame:
     return (df.filter(F.col("snapshotted_on") > F.lit(after))
-            .join(wanted, ["snapshotted_on", "snapshotted_hour"], "left_semi"))
+            .join(keys, ["snapshotted_on", "snapshotted_hour"], "left_semi"))
 
 
 def backfill_facts(store: TableStore, raw: DataFrame, as_of: dt.date | str,
@@ -67,11 +71,12 @@ def backfill_facts(store: TableStore, raw: DataFrame, as_of: dt.date | str,
         error = KeyViolation(
             f"raw rows of slot {bad['dt']} hour {bad['hr']} lack a post id; "
             f"{first_bad - 1} earlier slot(s) loaded, the rest not")
-    # One write for all loadable slots; what landed is read back from the table.
-    store.append(snapshots.latest_snapshots(_slot_filter(staged, loadable, after)), "facts")
-    appended = _slot_filter(store.read("facts"), loadable, after).select(
+    # One write for all loadable slots, counted as it is written.
+    keys = _slot_keys(loadable)
+    rows = store.append(snapshots.latest_snapshots(_slot_filter(staged, keys, after)), "facts")
+    appended = _slot_filter(store.read("facts"), keys, after).select(
         *store.schema("facts").fieldNames())
-    return BackfillResult(appended, loadable, appended.count(), error)
+    return BackfillResult(appended, loadable, rows, error)
 
 
 def backfill_metrics(store: TableStore, facts: DataFrame, as_of: dt.date | str,
@@ -91,7 +96,7 @@ def backfill_metrics(store: TableStore, facts: DataFrame, as_of: dt.date | str,
     ).checkpoint(eager=True)
     context = facts.filter(F.col("snapshotted_on") > F.lit(after - dt.timedelta(days=context_days)))
     metrics = deltas.hourly_metrics(deltas.snapshot_deltas(context, missing, context_days))
-    store.append(metrics, "metrics")
-    appended = _slot_filter(store.read("metrics"), missing, after).select(
+    rows = store.append(metrics, "metrics")
+    appended = _slot_filter(store.read("metrics"), _slot_keys(missing), after).select(
         *store.schema("metrics").fieldNames())
-    return BackfillResult(appended, missing, appended.count())
+    return BackfillResult(appended, missing, rows)

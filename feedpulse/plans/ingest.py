@@ -40,8 +40,8 @@ def append_new_captures(store: TableStore, df: DataFrame, table: str,
     """Append the rows of ``df`` whose capture id ``table`` does not hold yet.
 
     For a date-partitioned table only the dates in ``bounds`` (those ``df`` spans)
-    are scanned for held ids. ``df`` should be cheap to recompute (checkpointed
-    upstream): it is counted, then written. Returns the number of rows appended.
+    are scanned for held ids. The rows are counted while they are written, in one
+    job. Returns the number of rows appended.
     """
     existing = store.read(table)
     if date_col is not None:
@@ -49,11 +49,7 @@ def append_new_captures(store: TableStore, df: DataFrame, table: str,
             return 0
         existing = existing.filter(F.col(date_col).between(*bounds))
     held = existing.select("capture_id").distinct()
-    new_rows = df.join(held, "capture_id", "left_anti")
-    count = new_rows.count()
-    if count:
-        store.append(new_rows, table)
-    return count
+    return store.append(df.join(held, "capture_id", "left_anti"), table)
 
 
 def ingest_posts(store: TableStore, payloads: DataFrame, watched: DataFrame) -> IngestResult:
@@ -97,8 +93,5 @@ def ingest_headlines(store: TableStore, pages: DataFrame, site_rules: DataFrame)
     invalid = hl.invalid_site_rules(site_rules)
     known = store.read("invalid_rules").select("site", "rule_index")
     new_invalid = invalid.join(known, ["site", "rule_index"], "left_anti")
-    reported = new_invalid.count()
-    if reported:
-        store.append(new_invalid, "invalid_rules")
-    appended[store.name("invalid_rules")] = reported
+    appended[store.name("invalid_rules")] = store.append(new_invalid, "invalid_rules")
     return IngestResult(appended)

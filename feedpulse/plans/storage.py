@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedpulse import schemas
@@ -74,12 +77,15 @@ class TableStore:
         df = self.spark.read.schema(schema).parquet(self.path(table))
         return df.select(*schema.fieldNames())
 
-    def append(self, df: DataFrame, table: str) -> None:
+    def append(self, df: DataFrame, table: str) -> int:
+        """Append ``df`` to ``table`` in one job; returns the number of rows written."""
         schema, partitions = TABLES[table]
-        rows = df.select(*schema.fieldNames())
+        written = Observation(f"append-{uuid.uuid4().hex[:8]}")
+        rows = df.select(*schema.fieldNames()).observe(written, F.count(F.lit(1)).alias("rows"))
         if table in WRITE_ORDER:
             rows = rows.sortWithinPartitions(*WRITE_ORDER[table])
         writer = rows.write.mode("append")
         if partitions:
             writer = writer.partitionBy(*partitions)
         writer.parquet(self.path(table))
+        return int(written.get["rows"])
