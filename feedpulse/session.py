@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.parquet.mergeSchema": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Ingestion checkpoints its parsed rows each run; let Spark delete checkpoint
+    # files once nothing references them, so long-running streams do not pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # HTML pages reach tens of KB; smaller Arrow batches bound Python worker memory.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
