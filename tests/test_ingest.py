@@ -129,3 +129,24 @@ def test_trial_run_writes_only_prefixed_tables(spark, tmp_path):
     raw = TableStore(spark, root, "test_").read("raw_posts")
     assert {r["subreddit"] for r in raw.collect()} == {"a"}
     assert report.rows["test_headlines"] == 1
+
+
+def test_command_line_runs_extract_then_transform(spark, tmp_path, capsys):
+    from feedpulse.__main__ import main
+    landed = tmp_path / "landed"
+    spark.createDataFrame(_payload_rows(), schemas.LISTING_PAYLOADS).write.parquet(
+        str(landed / "listing_payloads.parquet"))
+    spark.createDataFrame([(1, "main", "a,b", T0)], schemas.WATCH_LISTS).write.parquet(
+        str(landed / "watch_lists.parquet"))
+    spark.createDataFrame([(1, "s1", T0, T0, 200, "<h2>x</h2>")], schemas.PAGE_CAPTURES).write.parquet(
+        str(landed / "page_captures.parquet"))
+    spark.createDataFrame([("s1", "l", '[["h2", 0]]', 1)], schemas.SITE_RULES).write.parquet(
+        str(landed / "site_rules.parquet"))
+    tables = str(tmp_path / "tables")
+    assert main(["extract", "--landed", str(landed), "--tables", tables]) == 0
+    assert main(["transform", "--tables", tables, "--as-of", "2024-01-06"]) == 0
+    assert main(["transform", "--tables", tables, "--as-of", "2024-01-06"]) == 0
+    reports = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert reports[0]["rows"]["headlines"] == 1 and reports[0]["rows"]["raw_posts"] > 0
+    assert reports[1]["rows"]["facts"] == reports[0]["rows"]["raw_posts"]
+    assert reports[2]["rows"] == {"facts": 0, "metrics": 0}
