@@ -17,6 +17,7 @@ from feedpulse.functions.counters import (
     epoch_seconds_text,
     estimate_downvotes,
 )
+from feedpulse.operators.deltas import HOURLY_METRICS_SQL_TEMPLATE as _HOURLY_METRICS_SQL_TEMPLATE
 from feedpulse.operators.positions import ordered_positions
 from feedpulse.operators.sizing import broadcast_if_small
 
@@ -297,3 +298,7 @@ INGEST_POSTS_SQL = "WITH" + _WATCHED + "," + _WATCHED_ONLY + """
 SELECT apicall_date, apicall_time, subreddit, name, ups, downs, created_utc, upvote_ratio,
        num_comments, total_awards_received, post_rank, created_at
 FROM valid"""
+
+# Hourly metrics straight from the watched, valid listing posts that have a name.
+LISTING_METRICS_SQL = _HOURLY_METRICS_SQL_TEMPLATE.format(
+    raw="(SELECT * FROM (" + INGEST_POSTS_SQL + "\n) WHERE name IS NOT NULL)")

@@ -39,6 +39,7 @@ CASES = {
     "clean_titles": CLEAN_TITLES_SQL,
     "daily_community_metrics": reports.DAILY_COMMUNITY_METRICS_SQL,
     "rising_posts": reports.RISING_POSTS_SQL,
+    "listing_metrics": listings.LISTING_METRICS_SQL,
 }
 FOLDERS = ["sf0.01", "odd"]
 
@@ -102,3 +103,36 @@ def test_extract_run_counts_equal_the_ingest_outputs(spark, data_root):
     counts = {r["table"]: r["rows"] for r in entrypoints.extract_run(spark, path).collect()}
     assert counts == {"raw_posts": entrypoints.ingest_posts(spark, path).count(),
                       "headlines": entrypoints.ingest_headlines(spark, path).count()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_site_rules_equal_a_plain_json_reading(spark, data_root, folder):
+    import json
+    path = os.path.join(data_root, folder)
+    want = []
+    for row in spark.read.parquet(os.path.join(path, "site_rules.parquet")).collect():
+        for index, (tag, attrs) in enumerate(json.loads(row["rules"]), start=1):
+            if tag == 0 and attrs == 0:
+                continue
+            want.append((row["site"], index, None if tag == 0 else tag,
+                         None if attrs == 0 else tuple(sorted(attrs.items()))))
+    got = [(r["site"], r["rule_index"], r["tag"],
+            None if r["attrs"] is None else tuple(sorted(r["attrs"].items())))
+           for r in entrypoints.site_rules(spark, path).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_select_elements_equal_a_plain_python_run(spark, data_root, folder):
+    from feedpulse.operators.headlines import DEFAULT_RULES, normalise_rules
+    from feedpulse.operators.html_match import match_rules
+    path = os.path.join(data_root, folder)
+    want, seen = set(), set()
+    for page in spark.read.parquet(os.path.join(path, "page_captures.parquet")).collect():
+        if page["capture_id"] in seen or page["html"] is None:
+            continue
+        seen.add(page["capture_id"])
+        for rule_index, match_index, text in match_rules(page["html"], normalise_rules(DEFAULT_RULES)):
+            want.add((page["capture_id"], rule_index, match_index, text))
+    got = entrypoints.select_elements(spark, path).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
