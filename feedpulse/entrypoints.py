@@ -270,3 +270,8 @@ def rising_posts(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
 def headline_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and headline: first and last capture showing it, and how many did."""
     return reports.headline_lifetimes(page_titles(spark, data_dir))
+
+
+def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community and date: hours captured, first and last hour, raw rows."""
+    return reports.capture_coverage(_staged(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.operators.deltas import HOURLY_METRICS_SQL_TEMPLATE, SNAPSHOT_DELTAS_SQL_TEMPLATE
+from feedpulse.operators.snapshots import STAGED_CTE_TEMPLATE
 
 
 def daily_community_metrics(hourly: DataFrame) -> DataFrame:
@@ -21,6 +22,19 @@ def daily_community_metrics(hourly: DataFrame) -> DataFrame:
                    for c in ("upvotes", "downvotes", "comments", "awards")]))
 
 
+def capture_coverage(staged: DataFrame) -> DataFrame:
+    """Per community and capture date: hours captured, first and last hour, and raw rows.
+
+    Gaps in extraction show as days with fewer than 24 hours; the aggregate
+    combines map-side, so a busy community is no straggler.
+    """
+    return (staged.groupBy("subreddit", "snapshotted_on")
+            .agg(F.count_distinct("snapshotted_hour").alias("hours_captured"),
+                 F.min("snapshotted_hour").alias("first_hour"),
+                 F.max("snapshotted_hour").alias("last_hour"),
+                 F.count(F.lit(1)).alias("rows")))
+
+
 def rising_posts(deltas: DataFrame, top: int = 5) -> DataFrame:
     """Per community and hour, the ``top`` posts by upvote gain since the previous hour.
 
@@ -63,3 +77,9 @@ RISING_POSTS_SQL = ("SELECT subreddit, snapshotted_on, snapshotted_hour, CAST(ra
                     "DESC NULLS LAST, post_id, prev_snapshotted_on, prev_snapshotted_hour) AS rank FROM ("
                     + SNAPSHOT_DELTAS_SQL_TEMPLATE.format(raw="post_captures")
                     + ")) WHERE rank <= 5")
+
+CAPTURE_COVERAGE_SQL = ("WITH" + STAGED_CTE_TEMPLATE.format(raw="post_captures") + """
+SELECT subreddit, snapshotted_on, count(DISTINCT snapshotted_hour)::BIGINT AS hours_captured,
+       min(snapshotted_hour) AS first_hour, max(snapshotted_hour) AS last_hour,
+       count(*)::BIGINT AS rows
+FROM staged GROUP BY subreddit, snapshotted_on""")

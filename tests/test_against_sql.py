@@ -40,6 +40,7 @@ CASES = {
     "daily_community_metrics": reports.DAILY_COMMUNITY_METRICS_SQL,
     "rising_posts": reports.RISING_POSTS_SQL,
     "listing_metrics": listings.LISTING_METRICS_SQL,
+    "capture_coverage": reports.CAPTURE_COVERAGE_SQL,
 }
 FOLDERS = ["sf0.01", "odd"]
 
