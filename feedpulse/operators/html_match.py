@@ -171,12 +171,13 @@ def element_matches(tag: str, attrs: dict[str, str], rule_tag: str | None,
 def match_rules(html: str, rules: Sequence[Rule]) -> Iterable[tuple[int, int, str]]:
     """Yield ``(rule_index, match_index, text)`` for each rule, in document order.
 
-    A rule with neither a tag nor attributes matches nothing.
+    A rule with neither a tag nor an attribute condition (``[0, 0]``) matches
+    nothing; an empty attribute condition is met by every element.
     """
     page = parse_page(html)
     texts = page.texts
     for rule_index, rule_tag, rule_attrs in rules:
-        if rule_tag is None and not rule_attrs:
+        if rule_tag is None and rule_attrs is None:
             continue
         match_index = 0
         for tag, attrs, start, end in page.elements:

@@ -37,6 +37,12 @@ def test_three_rule_forms_and_nested_text():
     assert _texts(PAGE, [["h4", 0]]) == []
 
 
+def test_rule_forms_at_the_edges():
+    html = "<div><b>x</b></div><br>"
+    assert _texts(html, [[0, {}]]) == ["x", "x", ""]
+    assert _texts(html, [[0, 0]]) == []
+
+
 def test_unclosed_and_cut_off_markup():
     html = "<article><p><b>one<br><p>two</p></article><p>three"
     assert _texts(html, [["p", 0]]) == ["onetwo", "two", "three"]
