@@ -18,7 +18,7 @@ from feedpulse.functions.text import clean_title
 from feedpulse.operators import deltas, headlines, listings, reports, slots, snapshots
 from feedpulse.plans import backfill, ingest, runs
 from feedpulse.plans.storage import TableStore
-from feedpulse.session import scratch_dir
+from feedpulse.session import materialised, scratch_dir
 from feedpulse.sources import (
     read_documents,
     read_listing_payloads,
@@ -41,6 +41,12 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.latest_snapshots(_staged(spark, data_dir))
 
 
+def _paired_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Pairing reads the facts twice (slot ranks and the pairing window), so they
+    # are computed once.
+    return materialised(_facts(spark, data_dir))
+
+
 def staged_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw captures under fact column names, with the capture hour."""
     return _staged(spark, data_dir)
@@ -63,17 +69,17 @@ def observed_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target date, each community's observed hours of that date and the two before, ranked."""
-    return deltas.snapshot_ranks(_facts(spark, data_dir))
+    return deltas.snapshot_ranks(_paired_facts(spark, data_dir))
 
 
 def snapshot_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-post counter changes between a community's consecutive observed hours."""
-    return deltas.snapshot_deltas(_facts(spark, data_dir))
+    return deltas.snapshot_deltas(_paired_facts(spark, data_dir))
 
 
 def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per community and hour: pairs with the previous observed hour, and summed changes."""
-    return deltas.hourly_metrics(deltas.snapshot_deltas(_facts(spark, data_dir)))
+    return deltas.hourly_metrics(deltas.snapshot_deltas(_paired_facts(spark, data_dir)))
 
 
 def missing_fact_slots(spark: SparkSession, data_dir: str,
@@ -150,7 +156,7 @@ def listing_metrics(spark: SparkSession, data_dir: str, list_name: str = "main")
     watched = listings.watch_entries(read_watch_lists(spark, data_dir), list_name)
     posts = listings.listing_posts(listings.watched_payloads(_payloads(spark, data_dir), watched))
     raw = listings.raw_post_rows(posts).filter(F.col("name").isNotNull())
-    facts = snapshots.latest_snapshots(snapshots.stage_captures(raw))
+    facts = materialised(snapshots.latest_snapshots(snapshots.stage_captures(raw)))
     return deltas.hourly_metrics(deltas.snapshot_deltas(facts))
 
 
@@ -224,7 +230,8 @@ def backfill_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
                      lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Backfill a new metrics table from the facts of all raw captures; return the rows appended."""
     store = _store(spark, "backfill-metrics")
-    result = backfill.backfill_metrics(store, _facts(spark, data_dir), as_of, lookback_days)
+    result = backfill.backfill_metrics(store, _paired_facts(spark, data_dir), as_of,
+                                       lookback_days)
     return result.appended.select(*schemas.METRICS.fieldNames())
 
 

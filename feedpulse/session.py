@@ -67,3 +67,12 @@ def _join(base: str, name: str) -> str:
     if "://" in base:
         return base.rstrip("/") + "/" + name
     return os.path.join(base, name)
+
+
+def materialised(df):
+    """``df`` computed once into the checkpoint folder, for plans that read it twice.
+
+    A reliable checkpoint, so a lost executor recomputes nothing before it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -22,8 +22,8 @@ def test_latest_capture_is_a_partial_group_limit_before_one_shuffle(spark, data_
 
 def test_metrics_pair_by_window_not_by_joining_facts_to_facts(spark, data_root):
     plan = _executed(entrypoints.hourly_metrics(spark, os.path.join(data_root, "sf0.01")))
-    # One facts branch feeds the slot ranks, one the pairing window.
-    assert plan.count("FileScan parquet") <= 2
+    # Facts are materialised once; ranks and pairing both read that copy.
+    assert plan.count("FileScan parquet") == 0
     assert "SortMergeJoin" not in plan
     assert "RangeFrame, -1, -1" in plan
 
