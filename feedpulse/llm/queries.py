@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import contamination, licences, secrets
+from feedpulse.llm import contamination, licences, packing, quality, secrets, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,28 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secrets.spans_text(F.col("base")), 256).alias("base_sha256"),
         secrets.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def _scored(spark: SparkSession, data_dir: str, label: str, fit, folds: int, fold: int) -> DataFrame:
+    """Scores of all documents by a model that learned no label of one fold of document ids."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+    score = fit(documents, labels.where(~held_out).select("doc_id", F.col(label).alias("label")))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a model that saw the labels of four ids in five."""
+    return _scored(spark, data_dir, "quality", quality.fit_quality, 5, 0)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that saw the labels of three ids in four."""
+    return _scored(spark, data_dir, "toxic", toxicity.fit_toxicity, 4, 2)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
+    pieces = packing.packed(_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

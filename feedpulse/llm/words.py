@@ -79,13 +79,18 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nd
     return mix((sums[stops] - sums[starts]) * powers[starts])
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and the number of words up to each text's end."""
+def hashed_words(texts: pa.Array, stems: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
+    """Hashes of the words of all texts in order, and the number of words up to each text's end.
+
+    For each stem length, hashes of the words cut to so many bytes follow.
+    """
     data, ends = text_bytes(texts)
     starts, stops = runs(_IS_WORD[data], ends)
     word = _IS_WORD[data[starts]]
     starts, stops = starts[word], stops[word]
-    return hash_spans(_LOWER[data], starts, stops), np.searchsorted(starts, ends)
+    data = _LOWER[data]
+    cut = [hash_spans(data, starts, np.minimum(stops, starts + length)) for length in stems]
+    return hash_spans(data, starts, stops), np.searchsorted(starts, ends), *cut
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -99,17 +104,12 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total) if len(words) else np.zeros(0, np.uint64)
 
 
-def small_batches(batches, rows: int = 512, size: int = 8 << 20):
-    """Slices of Arrow batches with few rows and bytes, so that a worker's arrays stay small; a longer text comes alone."""
-    for batch in batches:
-        column = batch.column(batch.schema.get_field_index("text"))
-        lengths = column.cast(pa.large_binary()).fill_null(b"")
-        lengths = np.diff(np.frombuffer(lengths.buffers()[1], np.int64, len(batch) + 1, lengths.offset * 8)) if len(batch) else []
-        start = held = 0
-        for row, length in enumerate(lengths):
-            if row > start and (held + length > size or row - start == rows):
-                yield batch.slice(start, row - start)
-                start, held = row, 0
-            held += length
-        if start < len(batch):
-            yield batch.slice(start)
+def slices(texts: pa.Array, size: int = 4 << 20):
+    """Slices (start, texts) of a column of up to `size` bytes each, so that arrays over them stay small; a longer text comes alone."""
+    _, ends = text_bytes(texts)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(int(np.searchsorted(ends, before + size, "right")), start + 1)
+        yield start, texts.slice(start, stop - start)
+        start = stop
