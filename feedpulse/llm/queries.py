@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import contamination, licences, packing, quality, secrets, toxicity
+from feedpulse.llm import contamination, licences, near_duplicates, packing, quality, secrets, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
     pieces = packing.packed(_table(spark, data_dir, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, and the first document with the same text."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
