@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import contamination, licences, near_duplicates, packing, quality, secrets, toxicity
+from feedpulse.llm import contamination, licences, near_duplicates, neighbours, packing, pages, quality, repeats, secrets, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,21 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document, and the first document with the same text."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector, by inner product."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0").select(F.col("vec_id").alias("query_id"), "embedding"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that repeat across documents, by their place in each document."""
+    return repeats.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    main_text = pages.fit_extractor(spark)
+    found = _table(spark, data_dir, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
