@@ -54,7 +54,8 @@ class Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             around = [name for _, names in self.open for name in names]
-            self.found.append(([*around, *text_features(text, self.linked)], text))
+            nearest = next((names for _, names in reversed(self.open) if len(names) > 1), ())
+            self.found.append(([*around, *("^" + name for name in nearest), *text_features(text, self.linked)], text))
         self.parts, self.linked = [], 0
 
     def _close(self, place: int) -> None:
