@@ -23,7 +23,7 @@ PASSAGE, RUN = 50, 8
 #: Words kept on each side of a run: enough to tell a passage, and to meet the next suffix.
 SIDE = PASSAGE - RUN
 #: Suffixes up to which their places are sent to every executor.
-BROADCAST_PLACES = 4_000_000
+BROADCAST_PLACES = 1_000_000
 
 _SUFFIX = "anchor long, doc_id long, place int, after binary, before binary"
 
