@@ -104,8 +104,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     if common is None:
         return spark.createDataFrame([], schema)
     tables = Tables(common.width, common.length * (1 + 1e-9))
-    rows = rows.where(F.col("width") == common.width).select("vec_id", "vector")
-    asked = usable(queries, "query_id").where(F.size("vector") == common.width)
+    rows = rows.where(F.col("width") == common.width).select("vec_id", "vector").distinct()
+    asked = usable(queries, "query_id").where(F.size("vector") == common.width).distinct()
 
     sample = matrix(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()["vector"].combine_chunks())
     some = sample[:200] / np.linalg.norm(sample[:200], axis=1, keepdims=True)
@@ -166,6 +166,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     searched = probes.groupBy(*key).cogroup(targets.groupBy(*key)).applyInArrow(search, "query_id long, vec_ids array<long>, scores array<double>")
     far = F.transform("scores", lambda x: -x)
     pairs = F.arrays_zip(far.alias("far"), F.col("vec_ids").alias("vec_id"))
-    merged = searched.groupBy("query_id").agg(F.array_distinct(F.flatten(F.collect_list(pairs))).alias("found"))
-    top = merged.select("query_id", F.posexplode(F.slice(F.array_sort("found"), 1, k)).alias("place", "near"))
+    merged = searched.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list(pairs))).alias("found"))
+    top = merged.select("query_id", F.posexplode(F.slice(F.array_distinct(F.slice("found", 1, k * TABLES)), 1, k)).alias("place", "near"))
     return top.select("query_id", (F.col("place") + 1).alias("rank"), F.col("near.vec_id").alias("vec_id"), (-F.col("near.far")).alias("score"))
