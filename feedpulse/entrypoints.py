@@ -9,6 +9,7 @@ return what the run appended.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from feedpulse.sources import (
     read_watch_lists,
 )
 
+log = logging.getLogger(__name__)
+
 # The raw tables span March 2025; "today" for the backfills defaults to its last day.
 DEFAULT_AS_OF = dt.date(2025, 3, 31)
 DEFAULT_LOOKBACK_DAYS = 28
@@ -43,8 +46,8 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _paired_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     # Pairing reads the facts twice (slot ranks and the pairing window), so they
-    # are computed once.
-    return materialised(_facts(spark, data_dir))
+    # are computed once, with the columns it uses.
+    return materialised(_facts(spark, data_dir).select(*deltas.PAIRING_COLUMNS))
 
 
 def staged_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,8 @@ def observed_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target date, each community's observed hours of that date and the two before, ranked."""
-    return deltas.snapshot_ranks(_paired_facts(spark, data_dir))
+    slots_only = _facts(spark, data_dir).select("subreddit", *deltas.SLOT).distinct()
+    return deltas.snapshot_ranks(materialised(slots_only))
 
 
 def snapshot_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +167,11 @@ def listing_metrics(spark: SparkSession, data_dir: str, list_name: str = "main")
 # Headlines -----------------------------------------------------------------
 
 def site_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per valid headline rule of each site, in rule order."""
-    return headlines.parse_site_rules(read_site_rules(spark, data_dir))
+    """One row per valid headline rule of each site, in rule order; invalid rules are logged."""
+    rules = read_site_rules(spark, data_dir)
+    for bad in headlines.invalid_site_rules(rules).toLocalIterator():
+        log.warning("rule %s of site %s is left out: %s", bad["rule_index"], bad["site"], bad["reason"])
+    return headlines.parse_site_rules(rules)
 
 
 def select_elements(spark: SparkSession, data_dir: str, rules: list | None = None) -> DataFrame:
@@ -183,7 +190,7 @@ def page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, de-duplicated titles of each landed page."""
     rules = headlines.parse_site_rules(read_site_rules(spark, data_dir))
     return headlines.page_titles(
-        headlines.page_rule_matches(read_page_captures(spark, data_dir), rules))
+        headlines.landed_rule_matches(read_page_captures(spark, data_dir), rules))
 
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,6 +230,8 @@ def backfill_facts(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
     store = _store(spark, "backfill-facts")
     result = backfill.backfill_facts(store, read_post_captures(spark, data_dir), as_of,
                                      lookback_days)
+    if result.error is not None:
+        log.error("fact backfill stopped: %s", result.error)
     return result.appended.select(*snapshots.FACT_COLUMNS)
 
 
@@ -230,8 +239,9 @@ def backfill_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
                      lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Backfill a new metrics table from the facts of all raw captures; return the rows appended."""
     store = _store(spark, "backfill-metrics")
-    result = backfill.backfill_metrics(store, _paired_facts(spark, data_dir), as_of,
-                                       lookback_days)
+    facts = _facts(spark, data_dir).select(*deltas.PAIRING_COLUMNS)
+    facts = backfill.with_context(facts, as_of, lookback_days)
+    result = backfill.backfill_metrics(store, materialised(facts), as_of, lookback_days)
     return result.appended.select(*schemas.METRICS.fieldNames())
 
 

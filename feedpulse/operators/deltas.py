@@ -22,6 +22,8 @@ SLOT = ["snapshotted_on", "snapshotted_hour"]
 COUNTERS = [("upvote_count", "new_upvotes"), ("downvote_count", "new_downvotes"),
             ("comment_count", "new_comments"), ("award_count", "new_awards")]
 
+PAIRING_COLUMNS = ["subreddit", *SLOT, "post_id", *[counter for counter, _ in COUNTERS]]
+
 
 def snapshot_ranks(facts: DataFrame, target_dates: DataFrame | None = None,
                    context_days: int = 2, only_fact_dates: bool = True) -> DataFrame:

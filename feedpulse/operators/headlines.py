@@ -120,13 +120,20 @@ def page_rule_matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     Sites are matched exactly; pages of sites without rules give nothing.
     """
+    return _without_copies(landed_rule_matches(pages, rules))
+
+
+def landed_rule_matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """``page_rule_matches`` of every landed row: a page landed twice gives its matches twice.
+
+    ``page_titles`` keeps one of each title anyway, so it needs no copies removed.
+    """
     per_site = rules.groupBy("site").agg(
         F.collect_list(F.struct("rule_index", "tag", "attrs")).alias("rules"))
-    joined = pages.select("capture_id", "site", "fetched_at", "html").join(
+    joined = _spread(pages.select("capture_id", "site", "fetched_at", "html")).join(
         broadcast_if_small(per_site), "site")
-    cols = _spread(joined.select("capture_id", "site", "fetched_at", "html", "rules"))
-    matches = cols.mapInArrow(lambda it: matches_of_batches(it, None), _MATCH_SCHEMA)
-    return _without_copies(matches)
+    cols = joined.select("capture_id", "site", "fetched_at", "html", "rules")
+    return cols.mapInArrow(lambda it: matches_of_batches(it, None), _MATCH_SCHEMA)
 
 
 def page_titles(matches: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ follow lenient parsing of real-world pages:
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from html.parser import HTMLParser
@@ -151,8 +152,7 @@ def _attribute_matches(name: str, wanted: str, actual: str | None) -> bool:
     if actual == wanted:
         return True
     if name == "class":
-        classes = actual.split()
-        return wanted in classes or wanted == " ".join(classes)
+        return wanted in re.split(r"[ \t\n\f\r]+", actual)
     return False
 
 

@@ -54,14 +54,25 @@ def watch_list(watch_lists: DataFrame, list_name: str = "main") -> DataFrame:
     return numbered.select("position", "feed")
 
 
-def _children(body: Column) -> tuple[Column, Column]:
-    parsed = F.try_parse_json(body)
+def _children(payloads: DataFrame) -> tuple[Column, Column]:
+    """The parsed body, null unless it is exactly one JSON value, and its listing's children.
+
+    The parser stops after the first value it meets, so the body is parsed inside a
+    wrapper whose last key is only reached if nothing follows the value. Of a
+    repeated key the last value counts; the session is told so, whoever built it.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.try_parse_json(F.concat(F.lit('{"value":['), F.col("body"), F.lit('],"complete":true}')))
+    value = F.try_variant_get(wrapped, "$.value[0]", "variant")
+    single = (F.try_variant_get(wrapped, "$.complete", "boolean")
+              & F.try_variant_get(wrapped, "$.value[1]", "variant").isNull())
+    parsed = F.when(single, value)
     return parsed, F.try_variant_get(parsed, "$.data.children", "array<variant>")
 
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
     """Landed files whose body gives no listing, once per capture id, with the reason."""
-    parsed, children = _children(F.col("body"))
+    parsed, children = _children(payloads)
     reason = (F.when(F.col("body").isNull(), "null_body")
               .when(parsed.isNull(), "malformed")
               .when(children.isNull(), "no_children"))
@@ -102,7 +113,7 @@ def parse_listings(payloads: DataFrame, limit: int = MAX_LISTING_POSTS) -> DataF
     identical rows, which are dropped.
     """
     take = max(0, min(int(limit), MAX_LISTING_POSTS))
-    parsed, children = _children(F.col("body"))
+    parsed, children = _children(payloads)
     reason = (F.when(F.col("body").isNull(), "null_body")
               .when(parsed.isNull(), "malformed")
               .when(children.isNull(), "no_children"))

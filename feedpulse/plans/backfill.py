@@ -39,6 +39,19 @@ def _slot_keys(loaded: DataFrame) -> DataFrame:
         loaded.select(F.col("dt").alias("snapshotted_on"), F.col("hr").alias("snapshotted_hour")))
 
 
+def with_context(facts: DataFrame, as_of: dt.date | str, lookback_days: int = 28,
+                 context_days: int = 2) -> DataFrame:
+    """The facts a metrics backfill can use: those of the window and the dates before it that pairing reaches."""
+    after = slots.window_start(as_of, lookback_days) - dt.timedelta(days=context_days)
+    return facts.filter(F.col("snapshotted_on") > F.lit(after))
+
+
+def _dates(missing: DataFrame, context_days: int = 0) -> list[dt.date]:
+    """The dates of the slots to load and ``context_days`` before each, so that scans read no others."""
+    found = {row["dt"] for row in missing.select("dt").distinct().collect()}
+    return sorted({day - dt.timedelta(days=back) for day in found for back in range(context_days + 1)})
+
+
 def _slot_filter(df: DataFrame, keys: DataFrame, after: dt.date) -> DataFrame:
     return (df.filter(F.col("snapshotted_on") > F.lit(after))
             .join(keys, ["snapshotted_on", "snapshotted_hour"], "left_semi"))
@@ -73,7 +86,8 @@ def backfill_facts(store: TableStore, raw: DataFrame, as_of: dt.date | str,
             f"{first_bad - 1} earlier slot(s) loaded, the rest not")
     # One write for all loadable slots, counted as it is written.
     keys = _slot_keys(loadable)
-    rows = store.append(snapshots.latest_snapshots(_slot_filter(staged, keys, after)), "facts")
+    wanted = snapshots.stage_captures(raw.filter(F.col("apicall_date").isin(_dates(loadable))))
+    rows = store.append(snapshots.latest_snapshots(_slot_filter(wanted, keys, after)), "facts")
     appended = _slot_filter(store.read("facts"), keys, after).select(
         *store.schema("facts").fieldNames())
     return BackfillResult(appended, loadable, rows, error)
@@ -94,7 +108,7 @@ def backfill_metrics(store: TableStore, facts: DataFrame, as_of: dt.date | str,
         facts, F.col("snapshotted_on"), F.col("snapshotted_hour"),
         stored, F.col("snapshotted_on"), F.col("snapshotted_hour"), as_of, lookback_days,
     ).checkpoint(eager=True)
-    context = facts.filter(F.col("snapshotted_on") > F.lit(after - dt.timedelta(days=context_days)))
+    context = facts.filter(F.col("snapshotted_on").isin(_dates(missing, context_days)))
     metrics = deltas.hourly_metrics(deltas.snapshot_deltas(context, missing, context_days))
     rows = store.append(metrics, "metrics")
     appended = _slot_filter(store.read("metrics"), _slot_keys(missing), after).select(

@@ -1,8 +1,9 @@
 """Ingestion jobs: landed listings into raw posts, landed pages into headlines.
 
-Each landed capture is ingested once. Every target table keeps the capture id of
-its rows, and a run appends only rows of capture ids the table does not hold
-yet, so re-running a batch or replaying a stream micro-batch adds nothing. The
+Each landed capture is ingested once. A run drops the captures that earlier runs
+recorded as ingested before it parses anything, and records its own last. A run
+that stopped in between is completed by the next: every target table keeps the
+capture id of its rows and takes only rows of capture ids it does not hold. The
 parsed rows are checkpointed once, so the body JSON or HTML is parsed once per
 run however many tables are written from it.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.counters import capture_date, capture_time
 from feedpulse.operators import headlines as hl
 from feedpulse.operators import listings
+from feedpulse.operators.sizing import broadcast_if_small
 from feedpulse.plans.storage import TableStore
 
 
@@ -35,6 +37,27 @@ def date_bounds(df: DataFrame, date_col: str) -> tuple | None:
     return bounds["lo"], bounds["hi"]
 
 
+def new_captures(store: TableStore, captures: DataFrame, table: str) -> DataFrame:
+    """The landed rows whose capture id ``table`` does not record as ingested.
+
+    Only the record's dates that the captures span are read, and no body or page
+    is shuffled while the ids of those dates are few enough to be broadcast.
+    """
+    store.ensure(table)
+    dates = captures.select(capture_date(F.col("fetched_at")).alias("fetched_on"))
+    bounds = date_bounds(dates, "fetched_on")
+    if bounds is None:
+        return captures
+    known = store.read(table).filter(F.col("fetched_on").between(*bounds)).select("capture_id")
+    return captures.join(broadcast_if_small(known), "capture_id", "left_anti")
+
+
+def record_ingested(store: TableStore, captures: DataFrame, table: str) -> None:
+    """Record captures as ingested, those that gave no rows too."""
+    store.append(captures.select(
+        "capture_id", capture_date(F.col("fetched_at")).alias("fetched_on")).distinct(), table)
+
+
 def append_new_captures(store: TableStore, df: DataFrame, table: str,
                         date_col: str | None = None, bounds: tuple | None = None) -> int:
     """Append the rows of ``df`` whose capture id ``table`` does not hold yet.
@@ -60,18 +83,25 @@ def ingest_posts(store: TableStore, payloads: DataFrame, watched: DataFrame) ->
     with its reason; neither stops the run.
     """
     store.ensure("raw_posts", "rejected_posts", "rejected_payloads")
-    mine = listings.watched_payloads(payloads, watched)
+    mine = new_captures(store, listings.watched_payloads(payloads, watched), "ingested_listings")
     parsed = listings.parse_listings(mine).checkpoint(eager=True)
     posts = listings.posts_of(parsed)
     raw = listings.raw_post_rows(posts)
+    fetched_on = capture_date(F.col("fetched_at")).alias("fetched_on")
+    reason = listings.post_rejection(posts).alias("reason")
+    bad_posts = posts.select("capture_id", "feed", "post_rank", "name", reason, fetched_on)
+    bad_posts = bad_posts.filter(F.col("reason").isNotNull())
+    bad_payloads = listings.payload_rejections_of(parsed).select("*", fetched_on)
     appended = {
         store.name("raw_posts"): append_new_captures(
             store, raw, "raw_posts", "apicall_date", date_bounds(raw, "apicall_date")),
         store.name("rejected_posts"): append_new_captures(
-            store, listings.rejected_posts(posts), "rejected_posts"),
+            store, bad_posts, "rejected_posts", "fetched_on", date_bounds(bad_posts, "fetched_on")),
         store.name("rejected_payloads"): append_new_captures(
-            store, listings.payload_rejections_of(parsed), "rejected_payloads"),
+            store, bad_payloads, "rejected_payloads", "fetched_on",
+            date_bounds(bad_payloads, "fetched_on")),
     }
+    record_ingested(store, mine, "ingested_listings")
     return IngestResult(appended)
 
 
@@ -83,13 +113,15 @@ def ingest_headlines(store: TableStore, pages: DataFrame, site_rules: DataFrame)
     """
     store.ensure("headlines", "invalid_rules")
     rules = hl.parse_site_rules(site_rules)
-    titles = hl.page_titles(hl.page_rule_matches(pages, rules)).checkpoint(eager=True)
+    pages = new_captures(store, pages, "ingested_pages")
+    titles = hl.page_titles(hl.landed_rule_matches(pages, rules)).checkpoint(eager=True)
     rows = titles.select(
         capture_date(F.col("fetched_at")).alias("scrape_date"),
         capture_time(F.col("fetched_at")).alias("scrape_time"),
         "site", "title", "capture_id")
     appended = {store.name("headlines"): append_new_captures(
         store, rows, "headlines", "scrape_date", date_bounds(rows, "scrape_date"))}
+    record_ingested(store, pages, "ingested_pages")
     invalid = hl.invalid_site_rules(site_rules)
     known = store.read("invalid_rules").select("site", "rule_index")
     new_invalid = invalid.join(known, ["site", "rule_index"], "left_anti")

@@ -11,6 +11,7 @@ community and the first site of the list, and transforms those tables.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from feedpulse.operators import listings
 from feedpulse.plans import backfill, ingest
 from feedpulse.plans.storage import TableStore
 
+log = logging.getLogger(__name__)
+
 TRIAL_PREFIX = "test_"
 
 
@@ -31,6 +34,9 @@ class RunReport:
     error: Exception | None = None
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per table written; an error that stopped the run is logged."""
+        if self.error is not None:
+            log.error("the run stopped: %s", self.error)
         return spark.createDataFrame(list(self.rows.items()), "table string, rows bigint")
 
 

@@ -22,8 +22,10 @@ from feedpulse.session import checkpoint_dir
 # Table name -> (schema, partition columns).
 TABLES: dict[str, tuple[StructType, list[str]]] = {
     "raw_posts": (schemas.RAW_POSTS, ["apicall_date"]),
-    "rejected_posts": (schemas.REJECTED_POSTS, []),
-    "rejected_payloads": (schemas.REJECTED_PAYLOADS, []),
+    "rejected_posts": (schemas.REJECTED_POSTS, ["fetched_on"]),
+    "rejected_payloads": (schemas.REJECTED_PAYLOADS, ["fetched_on"]),
+    "ingested_listings": (schemas.INGESTED, ["fetched_on"]),
+    "ingested_pages": (schemas.INGESTED, ["fetched_on"]),
     "headlines": (schemas.HEADLINES, ["scrape_date"]),
     "invalid_rules": (schemas.INVALID_RULES, []),
     "facts": (schemas.FACTS, ["snapshotted_on"]),
@@ -81,10 +83,14 @@ class TableStore:
         """Append ``df`` to ``table`` in one job; returns the number of rows written."""
         schema, partitions = TABLES[table]
         written = Observation(f"append-{uuid.uuid4().hex[:8]}")
-        rows = df.select(*schema.fieldNames()).observe(written, F.count(F.lit(1)).alias("rows"))
+        rows = df.select(*schema.fieldNames())
+        if partitions:
+            # Gather each date's rows, splitting a busy date, so files follow the data's size.
+            rows = rows.hint("rebalance", *partitions)
         if table in WRITE_ORDER:
             rows = rows.sortWithinPartitions(*WRITE_ORDER[table])
-        writer = rows.write.mode("append")
+        # Counted last: steps below may be planned away when there are no rows.
+        writer = rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append")
         if partitions:
             writer = writer.partitionBy(*partitions)
         writer.parquet(self.path(table))

@@ -75,10 +75,14 @@ HEADLINES = _columns(
     "scrape_date date, scrape_time string, site string, title string, capture_id bigint")
 
 REJECTED_POSTS = _columns(
-    "capture_id bigint, feed string, post_rank smallint, name string, reason string")
+    "capture_id bigint, feed string, post_rank smallint, name string, reason string, "
+    "fetched_on date")
 
 REJECTED_PAYLOADS = _columns(
-    "capture_id bigint, feed string, fetched_at timestamp_ntz, reason string")
+    "capture_id bigint, feed string, fetched_at timestamp_ntz, reason string, fetched_on date")
+
+INGESTED = _columns(
+    "capture_id bigint, fetched_on date")
 
 INVALID_RULES = _columns(
     "site string, rule_index int, reason string")

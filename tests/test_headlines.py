@@ -13,12 +13,12 @@ from feedpulse.operators.html_match import match_rules
 # A front page made up for the tests, with nesting, entities, a script decoy and a comment.
 PAGE = """<h2> Alpha
 beta </h2>
-<div class="big headline"><b>Gam</b>ma &amp; co</div>
-<h2 class="headline">Delta</h2>
+<div class="big kicker"><b>Gam</b>ma &amp; co</div>
+<h2 class="kicker">Delta</h2>
 <p class="headline-x">No</p>
 <h2></h2>
 <h2>delta</h2>
-<span aria-hidden="true">T</span><span aria-hidden="false">F</span><span>none</span>
+<span data-tone="loud">T</span><span data-tone="soft">F</span><span>none</span>
 <script>var t="<h2>fake</h2>";</script><!-- <h2>old</h2> -->"""
 
 FETCHED = dt.datetime(2024, 1, 1, 0, 8, 0)
@@ -29,10 +29,10 @@ def _texts(html, rules):
 
 
 def test_three_rule_forms_and_nested_text():
-    assert _texts(PAGE, [[0, {"class": "headline"}], ["h2", 0]]) == [
+    assert _texts(PAGE, [[0, {"class": "kicker"}], ["h2", 0]]) == [
         "Gamma & co", "Delta", " Alpha\nbeta ", "Delta", "", "delta"]
-    assert _texts(PAGE, [["div", {"class": "headline"}]]) == ["Gamma & co"]
-    assert _texts(PAGE, [["span", {"aria-hidden": "false"}], ["span", {"aria-hidden": "true"}]]
+    assert _texts(PAGE, [["div", {"class": "kicker"}]]) == ["Gamma & co"]
+    assert _texts(PAGE, [["span", {"data-tone": "soft"}], ["span", {"data-tone": "loud"}]]
                   ) == ["F", "T"]
     assert _texts(PAGE, [["h4", 0]]) == []
 
@@ -70,13 +70,13 @@ def _rules(spark, rows):
 
 def test_site_rules_parse_and_report_invalid(spark):
     rules = _rules(spark, [
-        ("one", '[[0, {"class": "headline"}], ["h2", 0]]', 1),
+        ("one", '[[0, {"class": "kicker"}], ["h2", 0]]', 1),
         ("odd", '[\n [0, 0],\n ["h2", 0]\n]', 2),
         ("two", '[["span", {"class": "title", "lang": "en"}]]', 3),
     ])
     got = sorted((r["site"], r["rule_index"], r["tag"], r["attrs"])
                  for r in headlines.parse_site_rules(rules).collect())
-    assert got == [("odd", 2, "h2", None), ("one", 1, None, {"class": "headline"}),
+    assert got == [("odd", 2, "h2", None), ("one", 1, None, {"class": "kicker"}),
                    ("one", 2, "h2", None), ("two", 1, "span", {"class": "title", "lang": "en"})]
     invalid = [tuple(r) for r in headlines.invalid_site_rules(rules).collect()]
     assert invalid == [("odd", 1, "any_element_without_attributes")]
@@ -90,7 +90,7 @@ def test_page_titles_dedupe_within_a_capture(spark):
          (4, "one", FETCHED, FETCHED, 200, None)],
         schemas.PAGE_CAPTURES)
     rules = headlines.parse_site_rules(
-        _rules(spark, [("one", '[[0, {"class": "headline"}], ["h2", 0]]', 1)]))
+        _rules(spark, [("one", '[[0, {"class": "kicker"}], ["h2", 0]]', 1)]))
     matches = headlines.page_rule_matches(pages, rules)
     assert matches.filter(F.col("capture_id") == 1).count() == 6
     titles = headlines.page_titles(matches)
@@ -101,7 +101,7 @@ def test_page_titles_dedupe_within_a_capture(spark):
 
 
 def test_fixed_rule_list_over_pages(spark):
-    pages = spark.createDataFrame([(7, "s", FETCHED, FETCHED, 200, PAGE)], schemas.PAGE_CAPTURES)
+    pages = spark.createDataFrame([(7, "s", FETCHED, FETCHED, 200, PAGE.replace("kicker", "headline"))], schemas.PAGE_CAPTURES)
     got = [(r["rule_index"], r["match_index"], r["text"]) for r in
            headlines.match_pages(pages).orderBy("rule_index", "match_index").collect()]
     assert got[0] == (1, 1, " Alpha\nbeta ")
@@ -132,3 +132,9 @@ def test_page_titles_of_landed_pages_equal_a_plain_python_run(spark, data_root):
     got = entrypoints.page_titles(spark, path).select("capture_id", "position", "title")
     assert sorted(map(tuple, got.collect())) == sorted(want)
     assert len(want) > 0
+
+
+def test_a_class_is_the_whole_value_or_one_name_of_it():
+    html = '<p class="a  b">1</p><p class="a b">2</p><p class="c\ta">3</p><p class="a\xa0b">4</p>'
+    assert _texts(html, [["p", {"class": "a b"}]]) == ["2"]
+    assert _texts(html, [["p", {"class": "a"}]]) == ["1", "2", "3"]

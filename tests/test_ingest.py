@@ -125,7 +125,7 @@ def test_trial_run_writes_only_prefixed_tables(spark, tmp_path):
     assert list(report.rows) == ["test_raw_posts", "test_headlines", "test_facts", "test_metrics"]
     assert sorted(os.listdir(root)) == sorted(
         ["test_raw_posts", "test_headlines", "test_facts", "test_metrics", "test_rejected_posts",
-         "test_rejected_payloads", "test_invalid_rules"])
+         "test_rejected_payloads", "test_invalid_rules", "test_ingested_listings", "test_ingested_pages"])
     raw = TableStore(spark, root, "test_").read("raw_posts")
     assert {r["subreddit"] for r in raw.collect()} == {"a"}
     assert report.rows["test_headlines"] == 1

@@ -10,8 +10,11 @@ from feedpulse.sources import read_listing_payloads, read_watch_lists
 
 
 def _executed(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The plan that ran, after adaptive execution; the plan it started from is left out."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    return plan.partition("== Initial Plan ==")[0]
 
 
 def test_latest_capture_is_a_partial_group_limit_before_one_shuffle(spark, data_root):
