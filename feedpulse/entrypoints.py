@@ -292,3 +292,25 @@ def headline_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per community and date: hours captured, first and last hour, raw rows."""
     return reports.capture_coverage(_staged(spark, data_dir))
+
+
+def post_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per post: when it was seen, its peak, its largest gain and its last counters."""
+    return reports.post_histories(_facts(spark, data_dir))
+
+
+def posting_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community, weekday and hour of creation: posts and the upvotes they typically reached."""
+    return reports.posting_hours(post_histories(spark, data_dir))
+
+
+def rule_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, date and headline rule: what the rule matched and which titles it gave first."""
+    pages = read_page_captures(spark, data_dir)
+    rules = headlines.parse_site_rules(read_site_rules(spark, data_dir))
+    return reports.rule_health(pages, rules, headlines.page_rule_matches(pages, rules))
+
+
+def shared_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date: words that headlines and post titles share, and which side had them first."""
+    return reports.shared_topics(page_titles(spark, data_dir), listings.post_titles(_payloads(spark, data_dir)))

@@ -136,17 +136,21 @@ def landed_rule_matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return cols.mapInArrow(lambda it: matches_of_batches(it, None), _MATCH_SCHEMA)
 
 
-def page_titles(matches: DataFrame) -> DataFrame:
-    """Cleaned titles, first occurrence kept per capture, numbered in rule then document order.
+def with_title_firsts(matches: DataFrame) -> DataFrame:
+    """Each match with its cleaned ``title``, and whether it is the page's first match to give it.
 
-    Both windows are partitioned by (a superset of) the capture id, so they share
-    one shuffle on it; a partition holds the matches of whole pages.
+    Windows over it that are partitioned by (a superset of) the capture id share
+    its one shuffle; a partition holds the matches of whole pages.
     """
-    order = [F.col("rule_index"), F.col("match_index")]
     cleaned = matches.repartition("capture_id").withColumn("title", clean_title(F.col("text")))
-    first = Window.partitionBy("capture_id", "title").orderBy(*order)
-    kept = cleaned.withColumn("_seen", F.row_number().over(first)).filter(F.col("_seen") == 1)
-    numbered = kept.withColumn(
-        "position", F.row_number().over(Window.partitionBy("capture_id").orderBy(*order)))
+    same = Window.partitionBy("capture_id", "title").orderBy("rule_index", "match_index")
+    return cleaned.withColumn("is_first", F.row_number().over(same) == 1)
+
+
+def page_titles(matches: DataFrame) -> DataFrame:
+    """Cleaned titles, first occurrence kept per capture, numbered in rule then document order."""
+    kept = with_title_firsts(matches).filter("is_first")
+    on_page = Window.partitionBy("capture_id").orderBy("rule_index", "match_index")
+    numbered = kept.withColumn("position", F.row_number().over(on_page))
     return numbered.select("capture_id", "site", "fetched_at",
                            F.col("position").cast("int").alias("position"), "title")

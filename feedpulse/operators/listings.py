@@ -151,6 +151,15 @@ def payload_rejections_of(parsed: DataFrame) -> DataFrame:
             .select("capture_id", "feed", "fetched_at", F.col("payload_reason").alias("reason")))
 
 
+def post_titles(payloads: DataFrame) -> DataFrame:
+    """``(fetched_at, subreddit, name, title)`` of each landed post that has a name and a title."""
+    _, children = _children(payloads)
+    kept = payloads.select("fetched_at", F.slice(children, 1, MAX_LISTING_POSTS).alias("kept"))
+    posts = kept.select("fetched_at", F.explode("kept").alias("child"))
+    fields = [_json_string(F.col("child"), f"$.data.{c}").alias(c) for c in ("subreddit", "name", "title")]
+    return posts.select("fetched_at", *fields).filter("name IS NOT NULL AND title IS NOT NULL")
+
+
 def listing_posts(payloads: DataFrame, limit: int = MAX_LISTING_POSTS) -> DataFrame:
     """One row per post among the first ``limit`` (at most 100) children of each listing.
 

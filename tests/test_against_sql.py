@@ -41,6 +41,8 @@ CASES = {
     "rising_posts": reports.RISING_POSTS_SQL,
     "listing_metrics": listings.LISTING_METRICS_SQL,
     "capture_coverage": reports.CAPTURE_COVERAGE_SQL,
+    "post_histories": reports.POST_HISTORIES_SQL,
+    "posting_hours": reports.POSTING_HOURS_SQL,
 }
 FOLDERS = ["sf0.01", "odd"]
 
