@@ -9,15 +9,17 @@ that agree in all registers of a band are compared by their exact shingles.
 
 Equal texts are one node from the start. The members of a band's bucket are first
 compared with the one that shares most buckets with others, which connects a large
-group without its pairs. Members that are still in different groups are then joined
-on their rarest shingles, which finds the links left between them.
+group without its pairs. Members that are still in different groups then meet on
+their rarest shingles: first with one member per shingle, which connects the groups
+that a bucket mixed, and then all that are left, as far as the places of the shingle
+allow the similarity. So no link is lost, however many share a bucket or a shingle.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -29,8 +31,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair of similarity 0.8 shares no band once in 10,000 pairs.
 BANDS, ROWS = 30, 6
-#: Members of different groups that share a rare shingle are all compared up to this number.
-FEW = 16
 #: Ids up to which a list of documents is sent to every executor.
 BROADCAST_IDS = 2_000_000
 
@@ -109,33 +109,36 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(result, pa.float64())
 
 
-def _across(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of rows (node, component, weight, shingles) from different components that may reach the similarity.
+def _rarest(members: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of rows (node, weight, shingles), as rows (token, node, weight, size, place).
 
     Of two sets so similar, each has one of the other's shingles among its rarest,
-    in a share of one minus the similarity. So members meet where they share such
-    a shingle, and texts that share frequent passages alone do not. Where many
-    share one, each is compared with the one of most weight from another component.
+    in a share of one minus the similarity. So members meet where they share such a
+    shingle, and texts that share frequent passages alone do not.
     """
-    token = members.select("node", "component", "weight", F.size("shingles").alias("size"), F.explode("shingles").alias("token"))
+    token = members.select("node", "weight", F.size("shingles").alias("size"), F.explode("shingles").alias("token"))
     counts = token.groupBy("token").agg(F.count("*").alias("count"))
-    rarest = F.row_number().over(Window.partitionBy("node").orderBy("count", "token"))
-    prefix = token.join(counts, "token").where("size > 0").withColumn("place", rarest)
-    prefix = prefix.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity) + 1).where("count > 1")
-    prefix = materialised(prefix.select("token", "node", "component", "weight"))
-    groups = prefix.groupBy("token").agg(
-        F.count("*").alias("count"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-        F.max(F.struct("weight", "node", "component")).alias("hub"),
-    )
-    meeting = prefix.join(groups.where("low < high").select("token", "count", "hub"), "token")
-    few = meeting.where(F.col("count") <= FEW)
-    left = few.select("token", F.col("node").alias("a"), F.col("component").alias("from"))
-    right = few.select("token", F.col("node").alias("b"), F.col("component").alias("to"))
-    pairs = left.join(right, "token").where("a < b AND from != to").select("a", "b")
-    many = meeting.where(F.col("count") > FEW).where("component != hub.component")
-    return pairs.unionByName(many.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))).distinct()
+    place = F.row_number().over(Window.partitionBy("node").orderBy("count", "token"))
+    ranked = token.join(counts, "token").withColumn("place", place)
+    ranked = ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1).where("count > 1")
+    return materialised(ranked.select("token", "node", "weight", "size", "place"))
+
+
+def _meeting(rarest: DataFrame, components: DataFrame) -> DataFrame:
+    """The rarest shingles that members of different components share, with the members' components."""
+    placed = rarest.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(mixed.select("token"), "token")
+
+
+def _may_link(similarity: float) -> Column:
+    """Whether members a and b, from different components, can be similar if the shingle that they meet on is the rarest they share.
+
+    They then share at most what follows it in either, which must reach what the similarity asks of their sizes.
+    """
+    most = 1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    least = (F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-6
+    return (F.col("a.component") != F.col("b.component")) & (most >= least)
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -175,9 +178,17 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
 
     grouped = member.join(connected(links), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = grouped.join(mixed.select("bucket"), "bucket").select("node", "component").distinct().join(nodes, "node")
-    rest = _across(apart.join(shingles, F.col("node") == F.col("doc_id")), similarity)
-    links = links.unionByName(linked(rest))
+    apart = grouped.join(mixed.select("bucket"), "bucket").select("node").distinct().join(nodes, "node")
+    rarest = _rarest(apart.join(shingles, F.col("node") == F.col("doc_id")), similarity)
+
+    meeting = _meeting(rarest, connected(links))
+    hubs = meeting.groupBy("token").agg(F.max_by(F.struct("node", "component", "size", "place"), F.struct("weight", "node")).alias("b"))
+    pairs = meeting.alias("a").join(hubs, "token").where(_may_link(similarity))
+    links = links.unionByName(linked(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
+
+    meeting = materialised(_meeting(rarest, connected(links)))
+    pairs = meeting.alias("a").join(meeting.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("a.node") < F.col("b.node")) & _may_link(similarity))
+    links = links.unionByName(linked(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
 
     classes = texts.join(connected(links), F.col("text_id") == F.col("node"), "left").select(
         "content", "text_id", F.coalesce("component", "text_id").alias("class_id")

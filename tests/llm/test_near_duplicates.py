@@ -49,9 +49,11 @@ def corpus():
     texts += [edited(base, draw.choice([0, 1, 2, 3, 5, 9])) for _ in range(60)]
     texts += [prose(60) + passage + prose(60) for _ in range(60)]
     step = prose(300)
-    for _ in range(12):
+    for _ in range(40):
         step = edited(step, 5)
         texts.append(step)
+    parts = [prose(20) for _ in range(12)]
+    texts += [sum(draw.sample(parts, 10), []) for _ in range(40)]
     texts += [prose(n) for n in (1, 2, 3, 4, 5, 6, 30000)]
     texts = [" ".join(t) for t in texts]
     return list(enumerate([*texts, *texts[-7:], "w1 w2 w3", "W1, w2; w3!", "w1 w2", "", "", None, None, " \n", "..."]))
