@@ -1,31 +1,27 @@
-"""Find passages that repeat across documents with a sparse suffix array.
-
-Suffixes of texts are kept only where a run of eight words has the least hash of
-its surroundings. That depends on the words alone, so every copy of a passage keeps
-the same suffixes. Those whose first words occur in several documents are sorted by
-the words that follow, and each is compared with its neighbours from other
-documents: forwards, and then backwards from the same place. Sorted neighbours share
-the longest runs, so the work grows with the suffixes and not with their pairs.
+"""Find passages that repeat across documents by the hashes of their runs of fifty words.
+
+Every run of fifty words is known by its anchor: the run of eight words inside it
+that has the least hash. An anchor depends on the words alone, so every copy of a
+passage has the same ones, and there are few of them. Only where an anchor occurs
+in several documents are the runs of fifty words themselves compared. Each of their
+hashes is grouped to its least and greatest document, so a run is found in whichever
+documents hold it, and the work grows with the runs and not with their pairs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm import words
 from feedpulse.session import materialised
 
-#: Words of the shortest passage reported, and of the run that begins a suffix.
-PASSAGE, RUN = 50, 8
-#: Words kept on each side of a run: enough to tell a passage, and to meet the next suffix.
-SIDE = PASSAGE - RUN
-#: Suffixes up to which their places are sent to every executor.
-BROADCAST_PLACES = 1_000_000
-
-_SUFFIX = "anchor long, doc_id long, place int, after binary, before binary"
+#: Words of the shortest passage reported, and of an anchor.
+PASSAGE, ANCHOR = 50, 8
+#: Anchors in documents up to which they are sent to every executor.
+BROADCAST_ANCHORS = 1_000_000
 
 
 def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -37,101 +33,71 @@ def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     return choose(back[:count], forth[width - 1 : width - 1 + count])
 
 
-def anchors(hashes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, place and hash of the runs of words kept, from the words of several texts; every passage holds one at least."""
-    width = PASSAGE - RUN + 1
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of `width` words, from those of its two halves, which overlap if the width is odd."""
+    if width == 1:
+        return hashes
+    half = (width + 1) // 2
+    halves = run_hashes(hashes, half)
+    count = len(hashes) - width + 1
+    return words.mix(halves[:count] * np.uint64(0x9E3779B97F4A7C15) + halves[width - half :][:count])
+
+
+def anchored(hashes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run of fifty words inside one text, from the words of several: its text, its place among all words, and its anchor."""
     if len(hashes) < PASSAGE:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
     text = np.searchsorted(ends, np.arange(len(hashes)), "right")
-    count = len(hashes) - RUN + 1
-    total = np.zeros(count, np.uint64)
-    for k in range(RUN):
-        total = words.mix(total + hashes[k : k + count])
-    begins = np.concatenate([[0], ends[:-1]])
-    usable = (text[:count] == text[RUN - 1 :]) & ((ends - begins)[text[:count]] >= PASSAGE)
-    total[~usable] = np.uint64(2**64 - 1)
-    least = sliding(total, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint64)
-    kept = sliding(np.concatenate([edge, least, edge]), width, np.maximum) == total
-    kept[1:] &= total[1:] != total[:-1]
-    kept = np.flatnonzero(kept & usable)
-    return text[kept], kept - begins[text[kept]], total[kept]
-
-
-def _anchored(batches):
-    """Rows (anchor, doc_id, place) of rows (doc_id, text)."""
+    least = sliding(run_hashes(hashes, ANCHOR), PASSAGE - ANCHOR + 1, np.minimum)
+    at = np.flatnonzero(text[: len(least)] == text[PASSAGE - 1 :])
+    return text[at], at, least[at]
+
+
+def _anchors(batches):
+    """Rows (anchor, doc_id) of rows (doc_id, text)."""
     for batch in batches:
         for start, texts in words.slices(batch.column("text")):
-            text, place, found = anchors(*words.hashed_words(texts))
-            ids = batch.column("doc_id").take(pa.array(start + text))
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), ids, pa.array(place, pa.int32())], ["anchor", "doc_id", "place"])
+            text, _, anchor = anchored(*words.hashed_words(texts))
+            new = np.ones(len(text), bool)
+            new[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
+            ids = batch.column("doc_id").take(pa.array(start + text[new]))
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)), ids], ["anchor", "doc_id"])
 
 
-def _suffixes(batches):
-    """The suffixes at the given places of rows (doc_id, text, places), with the words after and, backwards, before the run."""
+def _runs(batches):
+    """Rows (doc_id, runs, places) of rows (doc_id, text, anchors): hashes and places of the runs of fifty words with one of the anchors."""
     for batch in batches:
         for start, texts in words.slices(batch.column("text")):
             part = batch.slice(start, len(texts))
             hashes, ends = words.hashed_words(texts)
-            begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-            lists = part.column("places")
-            places = lists.flatten()
-            text = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
-            at = begins[text] + places.field("place").to_numpy()
-            short = ((hashes >> np.uint64(32)) | np.uint64(1)).astype(">u4")
-            after, before = at[:, None] + RUN + np.arange(SIDE), at[:, None] - 1 - np.arange(SIDE)
-            sides = [
-                np.where((side >= begins[text, None]) & (side < ends[text, None]), short[np.clip(side, 0, max(len(short) - 1, 0))], 0).astype(">u4")
-                for side in (after, before)
-            ]
-            columns = [pa.array([row.tobytes() for row in side], pa.binary()) for side in sides]
-            yield pa.RecordBatch.from_arrays(
-                [places.field("anchor"), part.column("doc_id").take(pa.array(text)), places.field("place"), *columns],
-                ["anchor", "doc_id", "place", "after", "before"],
-            )
-
-
-def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words two sides share from the run on; places beyond a text are none."""
-    return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(axis=1)
-
-
-def _compared(batches):
-    """Passages (doc_id, begin, end) of sorted suffixes; the first and last suffix of the partition come along, for its neighbours."""
-    last, first = None, True
+            text, at, anchor = anchored(hashes, ends)
+            shared = np.isin(anchor, part.column("anchors").flatten().to_numpy().view(np.uint64))
+            text, at = text[shared], at[shared]
+            runs = run_hashes(hashes, PASSAGE)[at] if len(at) else np.zeros(0, np.uint64)
+            offsets = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
+            places = at - np.concatenate([[0], ends[:-1]]).astype(np.int64)[text]
+            lists = [pa.ListArray.from_arrays(offsets, values) for values in (pa.array(runs.view(np.int64)), pa.array(places, pa.int32()))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists], ["doc_id", "runs", "places"])
+
+
+def _passages(batches):
+    """Rows (doc_id, begin, end) of rows (doc_id, places): runs of fifty words that overlap or touch are one passage."""
     for batch in batches:
-        if not len(batch):
-            continue
-        table = pa.Table.from_batches([b for b in (last, batch) if b is not None]).combine_chunks()
-        anchor, doc, place = (table[name].to_numpy() for name in ("anchor", "doc_id", "place"))
-        sides = [np.frombuffer(b"".join(table[name].to_pylist()), ">u4").reshape(-1, SIDE) for name in ("after", "before")]
-        new = np.append(True, (doc[1:] != doc[:-1]) | (anchor[1:] != anchor[:-1]))
-        begins = np.flatnonzero(new)
-        run = np.cumsum(new) - 1
-        result = []
-        for other in (begins[run] - 1, np.append(begins, len(doc))[run + 1]):
-            rows = np.flatnonzero((other >= 0) & (other < len(doc)))
-            rows = rows[anchor[rows] == anchor[other[rows]]]
-            after, before = (_shared(side[rows], side[other[rows]]) for side in sides)
-            long = after + before + RUN >= PASSAGE
-            result.append((doc[rows[long]], (place[rows] - before)[long], (place[rows] + RUN + after)[long]))
-        found = [np.concatenate(part) for part in zip(*result, strict=True)]
-        yield _rows(batch.slice(0, 0), *found)
-        if first:
-            yield _rows(batch.slice(0, 1), *(part[:0] for part in found))
-        last, first = batch.slice(len(batch) - 1), False
-    if last is not None:
-        yield _rows(last, np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32))
-
-
-def _rows(suffixes: pa.RecordBatch, doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    """Passages, or suffixes of which `begin` is null."""
-    none, size = len(suffixes), len(doc)
-    columns = {name: pa.concat_arrays([suffixes.column(name), pa.nulls(size, suffixes.column(name).type)]) for name in ("anchor", "place", "after", "before")}
-    columns["doc_id"] = pa.concat_arrays([suffixes.column("doc_id"), pa.array(doc, pa.int64())])
-    columns["begin"] = pa.concat_arrays([pa.nulls(none, pa.int32()), pa.array(begin, pa.int32())])
-    columns["end"] = pa.concat_arrays([pa.nulls(none, pa.int32()), pa.array(end, pa.int32())])
-    return pa.RecordBatch.from_pydict(columns)
+        lists = batch.column("places")
+        doc, place = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+        order = np.lexsort((place, doc))
+        doc, place = doc[order], place[order]
+        new = np.ones(len(doc) + 1, bool)
+        new[1:-1] = (doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + PASSAGE)
+        first, last = new[:-1], new[1:]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(doc[first])), pa.array(place[first]), pa.array(place[last] + np.int32(PASSAGE))], ["doc_id", "begin", "end"]
+        )
+
+
+def _across(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that rows of several documents have."""
+    return rows.groupBy(key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select(key)
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -143,20 +109,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     that only repeats within its document is not reported.
     """
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
-    kept = materialised(texts.mapInArrow(_anchored, "anchor long, doc_id long, place int"))
-    across = kept.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
-    places = kept.join(across, "anchor").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "place")).alias("places"))
-    places = materialised(places)
-    small = places.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0] <= BROADCAST_PLACES
-    suffixes = materialised(texts.join(F.broadcast(places) if small else places, "doc_id").mapInArrow(_suffixes, _SUFFIX))
-
-    order = ("anchor", "after", "before", "doc_id", "place")
-    schema = _SUFFIX.replace("anchor long, doc_id long, place int", "anchor long, place int") + ", doc_id long, begin int, end int"
-    found = materialised(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compared, schema))
-    edges = found.where("begin IS NULL").select("anchor", "doc_id", "place", "after", "before").coalesce(1).sortWithinPartitions(*order)
-    passages = found.unionByName(edges.mapInArrow(_compared, schema)).where("begin IS NOT NULL").select("doc_id", "begin", "end").distinct()
-
-    line = Window.partitionBy("doc_id").orderBy("begin", "end")
-    reach = F.max("end").over(line.rowsBetween(Window.unboundedPreceding, -1))
-    joined = passages.withColumn("new", F.coalesce(F.col("begin") > reach, F.lit(True)).cast("int")).withColumn("passage", F.sum("new").over(line))
-    return joined.groupBy("doc_id", "passage").agg(F.min("begin").alias("begin"), F.max("end").alias("end")).drop("passage")
+    kept = materialised(texts.mapInArrow(_anchors, "anchor long, doc_id long"))
+    anchors = materialised(kept.join(_across(kept, "anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    small = anchors.agg(F.coalesce(F.sum(F.size("anchors")), F.lit(0))).first()[0] <= BROADCAST_ANCHORS
+    anchors = F.broadcast(anchors) if small else anchors
+    runs = materialised(texts.join(anchors, "doc_id").mapInArrow(_runs, "doc_id long, runs array<long>, places array<int>"))
+
+    shared = _across(runs.select("doc_id", F.explode("runs").alias("run")), "run")
+    placed = runs.select("doc_id", "places", F.posexplode("runs").alias("k", "run")).select("doc_id", "run", F.get("places", "k").alias("place"))
+    found = placed.join(shared, "run").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    return found.mapInArrow(_passages, "doc_id long, begin int, end int")

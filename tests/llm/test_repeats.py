@@ -2,15 +2,19 @@
 
 import random
 import re
+import string
 
 import numpy as np
 
 from feedpulse.llm.repeats import repeated_passages, sliding
 
 
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+
 def searched(rows, size=50):
-    """(doc_id, begin, end) of words inside runs of `size` words that another document holds."""
-    texts = {k: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower()) for k, t in rows}
+    """(doc_id, begin, end) of words inside runs of `size` words that another document holds; only A-Z count as a-z."""
+    texts = {k: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER)) for k, t in rows}
     owners = {}
     for k, text in texts.items():
         for i in range(len(text) - size + 1):
@@ -47,12 +51,22 @@ def test_passages_match_every_run(spark):
     assert repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_phrase_of_many_texts_late_in_a_passage(spark):
+    """Pairs of texts share a passage that ends in a phrase of all texts; the words are made up."""
+    draw = random.Random(4)
+    prose = lambda n: [f"w{draw.randrange(5000)}" for _ in range(n)]
+    phrase = prose(20)
+    passages = [prose(35) + phrase for _ in range(60)]
+    rows = list(enumerate(" ".join(prose(20) + passage + prose(60)) for passage in passages * 2))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == searched(rows)
+
+
 def test_shared_tables(spark, data_root):
     frame = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("doc_id", "text")
     expected = {(k, w) for k, a, b in searched([tuple(r) for r in frame.collect()]) for w in range(a, b)}
     found = {(r.doc_id, w) for r in repeated_passages(frame).collect() for w in range(r.begin, r.end)}
-    assert found <= expected
-    assert len(found) > 0.97 * len(expected)
+    assert found == expected
 
 
 def test_sliding():
