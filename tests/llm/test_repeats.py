@@ -62,6 +62,17 @@ def test_phrase_of_many_texts_late_in_a_passage(spark):
     assert {tuple(r) for r in found} == searched(rows)
 
 
+def test_passage_repeated_many_times_in_one_text(spark):
+    """One text holds a passage more often than an Arrow batch has rows; the words are made up."""
+    draw = random.Random(6)
+    prose = lambda n: [f"w{draw.randrange(5000)}" for _ in range(n)]
+    passage = prose(50)
+    often = [word for _ in range(2500) for word in passage + prose(9)]
+    rows = list(enumerate(" ".join(text) for text in (prose(30) + passage, often, passage + prose(30))))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == searched(rows)
+
+
 def test_shared_tables(spark, data_root):
     frame = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("doc_id", "text")
     expected = {(k, w) for k, a, b in searched([tuple(r) for r in frame.collect()]) for w in range(a, b)}
