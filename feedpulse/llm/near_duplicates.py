@@ -1,11 +1,11 @@
 """Group near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-A document is its five-word shingles, each weighted by how often it occurs. In a
-signature every shingle arrives at random registers at exponentially distributed
-times, sooner the more it weighs, and each register keeps its first arrival; a
-shingle stops once all registers have earlier ones. Two documents agree in a
-register with the probability Jaccard similarity of their weights, so documents
-that agree in all registers of a band are compared by their exact shingles.
+A document is the set of its five-word shingles. In a signature every shingle
+arrives at random registers at exponentially distributed times, and each register
+keeps its first arrival; a shingle stops once all registers have earlier ones. All
+shingles weigh the same, however often a text repeats them, so two documents agree
+in a register with the Jaccard similarity of their sets. Documents that agree in all
+registers of a band are compared by their exact shingles, with the same similarity.
 
 Equal texts are one node from the start. The members of a band's bucket are first
 compared with the one that shares most buckets with others, which connects a large
@@ -35,8 +35,8 @@ BANDS, ROWS = 30, 6
 BROADCAST_IDS = 2_000_000
 
 
-def weighted_shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, hash and count of each distinct shingle of each text, in text order; a text of fewer words has one shingle of them all."""
+def distinct_shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of each distinct shingle of each text, in text order; a text of fewer words has one shingle of them all."""
     hashes, ends = words.hashed_words(texts)
     text = np.searchsorted(ends, np.arange(len(hashes)), "right")
     begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
@@ -47,28 +47,27 @@ def weighted_shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.nd
         total = words.mix(total + np.where(at + k < ends[text], padded[at + k], np.uint64(k)))
     first = np.flatnonzero((at + size <= ends[text]) | (at == begins[text]))
     text, total = text[first], total[first]
-    _, index, counts = np.unique(words.mix(total ^ words.mix(text.astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
-    order = np.argsort(index)
-    return text[index[order]], total[index[order]], counts[order]
+    _, index = np.unique(words.mix(total ^ words.mix(text.astype(np.uint64) + np.uint64(1))), return_index=True)
+    index.sort()
+    return text[index], total[index]
 
 
 def signatures(texts: pa.Array, registers: int = BANDS * ROWS) -> np.ndarray:
     """The ProbMinHash signature of each text: the shingle that came first at each register; zeros for a text without words."""
-    text, shingles, counts = weighted_shingles(texts)
-    rate = 1 / (1 + np.log(counts))
+    text, shingles = distinct_shingles(texts)
     first = np.full(len(texts) * registers, np.inf)
     winner = np.zeros(len(texts) * registers, np.uint64)
     arrival = np.zeros(len(shingles))
     draw = shingles
     while len(text):
         draw = words.mix(draw + np.uint64(0x9E3779B97F4A7C15))
-        arrival = arrival - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) * rate
+        arrival = arrival - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0**-53)
         at = text * registers + (words.mix(draw) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(first, at, arrival)
         won = first[at] == arrival
         winner[at[won]] = shingles[won]
         going = arrival < first.reshape(-1, registers).max(axis=1)[text]
-        text, shingles, rate, arrival, draw = text[going], shingles[going], rate[going], arrival[going], draw[going]
+        text, shingles, arrival, draw = text[going], shingles[going], arrival[going], draw[going]
     return winner.reshape(-1, registers)
 
 
@@ -91,7 +90,7 @@ def _shingled(batches):
     """Rows (doc_id, shingles) of rows (doc_id, text): each text's distinct shingles, in 32 bits each."""
     for batch in batches:
         for start, texts in words.slices(batch.column("text")):
-            text, shingles, _ = weighted_shingles(texts)
+            text, shingles = distinct_shingles(texts)
             small = (shingles >> np.uint64(32)).astype(np.uint32)
             sets = [np.unique(s).view(np.int32) for s in np.split(small, np.searchsorted(text, np.arange(1, len(texts))))]
             lists = pa.array(sets, pa.list_(pa.int32()))

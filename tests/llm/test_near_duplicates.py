@@ -70,6 +70,20 @@ def test_classes_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_copies_with_a_block_repeated(spark):
+    """Pairs of the same made-up words, of which one text repeats a block 100 times."""
+    draw = random.Random(8)
+    texts = []
+    for _ in range(60):
+        block, rest = ([f"w{draw.randrange(10**6)}" for _ in range(n)] for n in (60, 140))
+        texts += [block + rest, block * 100 + rest]
+    rows = list(enumerate(" ".join(t) for t in texts))
+    expected = classes(rows)
+    assert len(set(expected.values())) == 60
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(frame).collect()} == expected
+
+
 def test_odd_ids(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "A b c d e f"), (3, None), (3, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
@@ -78,7 +92,7 @@ def test_odd_ids(spark):
     assert near_duplicates(frame.limit(0)).count() == 0
 
 
-def test_signatures_estimate_weighted_similarity():
+def test_signatures_estimate_similarity():
     random_words = np.random.default_rng(3).integers(0, 10**6, 900).astype(str)
     texts = pa.array([" ".join(random_words[:600]), " ".join(random_words[200:800])])
     a, b = signatures(texts, 4000)
