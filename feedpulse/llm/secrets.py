@@ -24,10 +24,13 @@ HEX = r"[0-9a-f]{24,}"
 #: A string that may be a key: 20 characters or more, a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
 
-#: Strings that look random and are none: UUIDs, dates and versions, paths, runs of the alphabet, documentation samples.
+#: A word or number in a path, and a part of a path: such words with marks between them, or nothing.
+_WORD = r"(?:(?:[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+|[A-Z]++)[0-9]{0,8}+|[0-9]++[a-z]{0,3}+)"
+_PART = rf"[_=-]*+(?:{_WORD}(?:[_=-]++{_WORD})*+[_=-]*+)?+"
+#: Strings that look random and are none: UUIDs, dates and versions, paths of words, runs of the alphabet, documentation samples.
 ALLOWED = (
-    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[0-9_=+/-]+$|^[a-z0-9_=-]*(/[a-z0-9_=-]*){3,}$"
-    r"|abcdefgh|01234567|12345678|example|(.)\1{5}"
+    rf"^{_PART}(?:/{_PART}){{3,}}+$|(?i)^[0-9a-f]{{8}}(-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}$|^[0-9_=+/-]+$"
+    r"|abcdefgh|01234567|12345678|example"
 )
 
 _MARK = "\x01"
@@ -44,7 +47,9 @@ class CharacterClass:
 
 CLASSES = (
     CharacterClass("0123456789abcdef", 3.1),
+    CharacterClass("0123456789ABCDEF", 3.1),
     CharacterClass(string.ascii_lowercase + string.digits, 3.7),
+    CharacterClass(string.ascii_uppercase + string.digits, 3.7),
     CharacterClass(string.ascii_letters + string.digits + "+/_=-", 3.9),
 )
 KINDS = ("assign", "access", "hex", "entropy")
