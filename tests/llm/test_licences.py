@@ -1,6 +1,8 @@
 """Licences recognised by their sentences."""
 
-from feedpulse.llm.licences import licences
+from pyspark.sql import functions as F
+
+from feedpulse.llm.licences import SENTENCES, licences, normalised
 
 MIT = """Some code.
 # Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -40,3 +42,26 @@ def test_sentences_and_rules(spark):
     found = {r.doc_id: list(r.licences) for r in licences(frame).collect()}
     assert found == {k: names for k, (_, names) in TEXTS.items() if names is not None}
     assert licences(frame.limit(0)).count() == 0
+
+
+def test_common_notices(spark):
+    """Notices as they stand in source files; the project names are made up."""
+    gnu = "you can redistribute it and/or\nmodify it under the terms of the GNU"
+    notices = {
+        "This project is licensed under the MIT License - see the LICENSE.md file for details.": ["MIT"],
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "# feed reader\n# SPDX-License-Identifier: BSD-3-Clause\nimport os": ["BSD-3-Clause"],
+        "# SPDX-License-Identifier: (GPL-2.0+ OR BSD-3-Clause)": ["BSD-3-Clause", "GPL-2.0-or-later"],
+        f"This program is free software; {gnu} General Public License version 2 as\npublished by the Free Software Foundation.": ["GPL-2.0-only"],
+        f"This library is free software; {gnu} Lesser General Public\nLicense as published by the Free Software Foundation; either\n"
+        "version 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1-or-later"],
+        "Feedlib is licensed under the GNU Affero General Public License v3.0.": ["AGPL-3.0-only"],
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at x": ["EPL-2.0"],
+        "To the extent possible under law, Feedlib has waived all copyright and related or neighboring rights to Feed.": ["CC0-1.0"],
+        "This file is not licensed under the MIT License.": None,
+    }
+    frame = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licences(frame).collect()}
+    assert [found.get(k) for k in range(len(notices))] == list(notices.values())
+    known = spark.createDataFrame([(text,) for text in SENTENCES.values()], "text string").select(normalised(F.col("text")))
+    assert known.distinct().count() == len(SENTENCES)
