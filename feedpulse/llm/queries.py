@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import contamination, licences, near_duplicates, neighbours, packing, pages, quality, repeats, secrets, toxicity
+from feedpulse.llm import (
+    contamination,
+    licences,
+    mixture,
+    near_duplicates,
+    neighbours,
+    packing,
+    pages,
+    phrases,
+    quality,
+    repeats,
+    secrets,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +110,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     main_text = pages.fit_extractor(spark)
     found = _table(spark, data_dir, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of all sources, weighing 5, 2 and 1 in turn, takes of every document."""
+    mixed = mixture.mixture(_table(spark, data_dir, "documents"), (5, 2, 1))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words keep together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
