@@ -281,4 +281,4 @@ def collocations(documents: DataFrame, top: int = 2000, least: int = 100, first_
     named = best.join(_written(texts, share(best)), "phrase")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "text"))
     named = named.withColumn("rank", rank).where(F.col("rank") <= top)
-    return named.select("lang", "rank", F.col("text").alias("phrase"), "a", "l", "r", "n", "score")
+    return named.select("lang", F.col("rank").cast("long").alias("rank"), F.col("text").alias("phrase"), "a", "l", "r", "n", "score")
