@@ -88,7 +88,7 @@ def _hashed(batches):
 def _rows_of(batches):
     """Slices of the table of hashed words: languages, where each text ends, and the words of all."""
     for batch in batches:
-        for start, part in words.slices(batch.column("words"), 1 << 23):
+        for start, part in words.slices(batch.column("words"), 1 << 22):
             data, ends = words.text_bytes(part)
             if len(data):
                 yield batch.column("lang").slice(start, len(part)), ends // 8, np.frombuffer(data.tobytes(), np.uint64)
