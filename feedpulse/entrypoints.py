@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from feedpulse import schemas
 from feedpulse.functions.text import clean_title
-from feedpulse.operators import deltas, headlines, listings, reports, slots, snapshots
-from feedpulse.plans import backfill, ingest, runs
+from feedpulse.operators import audience, deltas, forecast, headline_changes, headlines, listings, posts, reports, slots, snapshots
+from feedpulse.plans import backfill, ingest, repair, runs
 from feedpulse.plans.storage import TableStore
 from feedpulse.session import materialised, scratch_dir
 from feedpulse.sources import (
@@ -119,8 +119,8 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = listings.listing_posts(_payloads(spark, data_dir))
-    return listings.with_estimates(listings.valid_posts(posts))
+    found = listings.listing_posts(_payloads(spark, data_dir))
+    return listings.with_estimates(listings.valid_posts(found))
 
 
 def watch_list(spark: SparkSession, data_dir: str, list_name: str = "main") -> DataFrame:
@@ -158,9 +158,7 @@ def capture_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_metrics(spark: SparkSession, data_dir: str, list_name: str = "main") -> DataFrame:
     """Hourly metrics straight from watched, valid listing posts, writing nothing."""
     watched = listings.watch_entries(read_watch_lists(spark, data_dir), list_name)
-    posts = listings.listing_posts(listings.watched_payloads(_payloads(spark, data_dir), watched))
-    raw = listings.raw_post_rows(posts).filter(F.col("name").isNotNull())
-    facts = materialised(snapshots.latest_snapshots(snapshots.stage_captures(raw)))
+    facts = materialised(repair.listing_facts(listings.watched_payloads(_payloads(spark, data_dir), watched)))
     return deltas.hourly_metrics(deltas.snapshot_deltas(facts))
 
 
@@ -272,6 +270,18 @@ def trial_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
     return report.to_frame(spark)
 
 
+def late_data_repair(spark: SparkSession, data_dir: str, max_delay: dt.timedelta = dt.timedelta(minutes=2),
+                     list_name: str = "main") -> DataFrame:
+    """Load new tables from the listings that landed in time, mend them with the late ones, and return the metrics rows that change."""
+    store = _store(spark, "late-data")
+    store.ensure("facts", "metrics")
+    payloads, watched = _payloads(spark, data_dir), _watched(spark, data_dir, list_name)
+    in_time = listings.watched_payloads(payloads, watched).filter(~repair.is_late(max_delay))
+    store.append(repair.listing_facts(in_time), "facts")
+    store.append(deltas.hourly_metrics(deltas.snapshot_deltas(store.read("facts"))), "metrics")
+    return repair.repair_late_captures(store, payloads, watched, max_delay)
+
+
 # Reports ---------------------------------------------------------------------
 
 def daily_community_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,3 +324,49 @@ def rule_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date: words that headlines and post titles share, and which side had them first."""
     return reports.shared_topics(page_titles(spark, data_dir), listings.post_titles(_payloads(spark, data_dir)))
+
+
+def upvote_forecast(spark: SparkSession, data_dir: str, split: dt.date = dt.date(2025, 3, 22)) -> DataFrame:
+    """Upvotes of each post at its community's next observed hour, as learned from the dates before ``split``."""
+    facts = _facts(spark, data_dir).select("subreddit", *deltas.SLOT, "post_id", *forecast.FACT_COLUMNS)
+    return forecast.upvote_forecast(materialised(facts), split)
+
+
+def unusual_hours(spark: SparkSession, data_dir: str, lookback_days: int = 28, min_values: int = 5,
+                  factor: float = 5) -> DataFrame:
+    """Hours in which a community gained far more or less than is usual at that hour of the day."""
+    return reports.unusual_hours(hourly_metrics(spark, data_dir), lookback_days, min_values, factor)
+
+
+def removed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that vanished from their listing while older posts still showed."""
+    return posts.removed_posts(materialised(listing_posts(spark, data_dir)))
+
+
+def news_reactions(spark: SparkSession, data_dir: str, window: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Each post's upvotes when its topic first made headlines that day, and a day later."""
+    parsed = materialised(listings.parse_listings(_payloads(spark, data_dir), texts=("title",)).filter("post_rank IS NOT NULL"))
+    titled = parsed.filter("name IS NOT NULL AND title IS NOT NULL")
+    topics = reports.shared_topics(page_titles(spark, data_dir), titled)
+    return posts.news_reactions(topics, parsed, window)
+
+
+def active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct authors per community over the last 1, 7 and 28 days, from stored daily summaries."""
+    store = _store(spark, "authors")
+    store.ensure("author_summaries")
+    parsed = listings.parse_listings(_payloads(spark, data_dir), texts=("author",)).filter("post_rank IS NOT NULL")
+    store.append(audience.daily_author_summaries(parsed), "author_summaries")
+    return audience.active_authors(store.read("author_summaries"))
+
+
+def headline_revisions(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Headlines that left a front page, linked to their new wording on the site's next capture."""
+    titles = materialised(page_titles(spark, data_dir))
+    return headline_changes.headline_revisions(titles, read_page_captures(spark, data_dir), threshold)
+
+
+def replacement_rules(spark: SparkSession, data_dir: str, since: dt.date = dt.date(2025, 3, 1), limit: int = 10) -> DataFrame:
+    """The headline rules that best select each site's known headlines on its pages since a date."""
+    titles = page_titles(spark, data_dir).select("site", "title").distinct()
+    return headline_changes.replacement_rules(materialised(titles), read_page_captures(spark, data_dir), since, limit)

@@ -49,12 +49,13 @@ def snapshot_ranks(facts: DataFrame, target_dates: DataFrame | None = None,
         F.dense_rank().over(per_target).cast("int").alias("slot_rank"))
 
 
-def snapshot_deltas(facts: DataFrame, slots: DataFrame | None = None,
-                    context_days: int = 2) -> DataFrame:
-    """One row per (current, previous) fact pair, with the four counter changes.
+def snapshot_pairs(facts: DataFrame, columns: list[str], slots: DataFrame | None = None,
+                   context_days: int = 2) -> DataFrame:
+    """One row per (current, previous) fact pair, with the ``columns`` of both facts.
 
-    ``slots`` (columns ``dt``, ``hr``) limits the current facts to those slots;
-    ``facts`` must then still hold the ``context_days`` dates before each slot.
+    Those of the previous fact are named ``prev_<column>``. ``slots`` (columns
+    ``dt``, ``hr``) limits the current facts to those slots; ``facts`` must then still
+    hold the ``context_days`` dates before each slot.
     """
     facts = facts.filter(F.col("snapshotted_on").isNotNull()
                          & F.col("snapshotted_hour").isNotNull())
@@ -64,7 +65,6 @@ def snapshot_deltas(facts: DataFrame, slots: DataFrame | None = None,
                               F.col("hr").alias("snapshotted_hour"))
         target_dates = wanted.select(F.col("snapshotted_on").alias("target_date")).distinct()
     ranks = snapshot_ranks(facts, target_dates, context_days, only_fact_dates=False)
-    counters = [c for c, _ in COUNTERS]
 
     slot_ranks = ranks.select(
         "target_date", "slot_rank", F.col("subreddit").alias("_r_subreddit"),
@@ -76,7 +76,7 @@ def snapshot_deltas(facts: DataFrame, slots: DataFrame | None = None,
                 & (F.col("snapshotted_hour") == F.col("_r_hour")))
         return df.join(slot_ranks, keys).select(
             "target_date", "slot_rank", "subreddit", "post_id",
-            "snapshotted_on", "snapshotted_hour", *counters)
+            "snapshotted_on", "snapshotted_hour", *columns)
 
     # Each fact's candidates for "previous" are the same post's facts ranked one
     # lower under the same target date: a RANGE frame of exactly -1 on the rank.
@@ -85,15 +85,21 @@ def snapshot_deltas(facts: DataFrame, slots: DataFrame | None = None,
     previous = F.struct(
         F.col("snapshotted_on").alias("prev_snapshotted_on"),
         F.col("snapshotted_hour").alias("prev_snapshotted_hour"),
-        *[F.col(c).alias("prev_" + c) for c in counters])
+        *[F.col(c).alias("prev_" + c) for c in columns])
     one_lower = (Window.partitionBy("target_date", "post_id").orderBy("slot_rank")
                  .rangeBetween(-1, -1))
     with_previous = ranked(facts).withColumn("_previous", F.collect_list(previous).over(one_lower))
     current = with_previous.filter(F.col("snapshotted_on") == F.col("target_date"))
     if slots is not None:
         current = current.join(wanted, SLOT, "left_semi")
-    pairs = current.select("subreddit", *SLOT, "post_id", *counters,
-                           F.explode("_previous").alias("_p")).select("*", "_p.*")
+    return current.select("subreddit", *SLOT, "post_id", *columns,
+                          F.explode("_previous").alias("_p")).select("*", "_p.*").drop("_p")
+
+
+def snapshot_deltas(facts: DataFrame, slots: DataFrame | None = None,
+                    context_days: int = 2) -> DataFrame:
+    """One row per ``snapshot_pairs`` pair, with the four counter changes."""
+    pairs = snapshot_pairs(facts, [c for c, _ in COUNTERS], slots, context_days)
     return pairs.select(
         "subreddit", "snapshotted_on", "snapshotted_hour", "post_id",
         "prev_snapshotted_on", "prev_snapshotted_hour",

@@ -92,7 +92,7 @@ def _without_copies(matches: DataFrame) -> DataFrame:
     return matches.distinct()
 
 
-def _spread(pages: DataFrame) -> DataFrame:
+def spread_pages(pages: DataFrame) -> DataFrame:
     """Spread pages round-robin when the scan gives fewer partitions than cores.
 
     Large inputs already arrive in many splits and are left alone; a small table
@@ -110,7 +110,7 @@ def match_pages(pages: DataFrame, rules: Sequence | None = None) -> DataFrame:
     copies of a capture are removed afterwards, which shuffles match rows instead
     of whole pages."""
     fixed = normalise_rules(DEFAULT_RULES if rules is None else rules)
-    cols = _spread(pages.select("capture_id", "site", "fetched_at", "html"))
+    cols = spread_pages(pages.select("capture_id", "site", "fetched_at", "html"))
     matches = cols.mapInArrow(lambda it: matches_of_batches(it, fixed), _MATCH_SCHEMA)
     return _without_copies(matches)
 
@@ -130,7 +130,7 @@ def landed_rule_matches(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """
     per_site = rules.groupBy("site").agg(
         F.collect_list(F.struct("rule_index", "tag", "attrs")).alias("rules"))
-    joined = _spread(pages.select("capture_id", "site", "fetched_at", "html")).join(
+    joined = spread_pages(pages.select("capture_id", "site", "fetched_at", "html")).join(
         broadcast_if_small(per_site), "site")
     cols = joined.select("capture_id", "site", "fetched_at", "html", "rules")
     return cols.mapInArrow(lambda it: matches_of_batches(it, None), _MATCH_SCHEMA)

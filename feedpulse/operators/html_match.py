@@ -8,16 +8,18 @@ follow lenient parsing of real-world pages:
 * an end tag closes everything opened since its matching start tag, and an end
   tag with no open match is ignored; a ``p`` does not close an open ``p``;
 * void elements such as ``br`` hold nothing;
-* comments, and the contents of ``script``, ``style`` and ``template``, give no
-  elements and no text;
+* comments, and the contents of ``script`` and ``style``, give no elements and no
+  text; elements inside ``template`` match, but give no text;
 * a text node made only of ASCII whitespace becomes one newline if it holds
-  one, else one space; entities are decoded;
+  one, else one space, unless it stands in ``pre`` or ``textarea``; entities are
+  decoded;
 * elements still open at the end of the page end there, and a cut-off tag or
   comment at the very end is dropped.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
@@ -36,11 +38,16 @@ VOID_ELEMENTS = frozenset({
     "menuitem", "meta", "param", "source", "track", "wbr",
     "basefont", "bgsound", "command", "frame", "image", "isindex", "nextid", "spacer",
 })
-# Elements whose contents are not part of the page text.
-HIDDEN_CONTAINERS = frozenset({"script", "style", "template"})
+# Elements whose contents are neither elements nor text of the page.
+RAW_CONTAINERS = frozenset({"script", "style"})
+# Elements whose contents give no text, and those that keep white space as written.
+SILENT_CONTAINERS = RAW_CONTAINERS | {"template"}
+VERBATIM_CONTAINERS = frozenset({"pre", "textarea"})
 # The characters a whitespace-only text node may consist of.
 ASCII_SPACES = frozenset(" \n\t\x0c\r")
 
+_CLASS_GAP = re.compile(r"[ \t\n\f\r]+")
+
 # A rule: (rule_index, tag or None for any, {attribute: value} or None for none).
 Rule = tuple[int, "str | None", "dict[str, str] | None"]
 
@@ -55,7 +62,8 @@ class _PageCollector(HTMLParser):
         self.elements: list[list] = []
         self._stack: list[tuple[str, int | None]] = []
         self._pending: list[str] = []
-        self._hidden = 0
+        # How many open elements are of each kind of container.
+        self._raw = self._silent = self._verbatim = 0
 
     def _flush(self) -> None:
         if not self._pending:
@@ -64,15 +72,20 @@ class _PageCollector(HTMLParser):
         self._pending = []
         if not node:
             return
-        if all(ch in ASCII_SPACES for ch in node):
+        if not self._verbatim and all(ch in ASCII_SPACES for ch in node):
             node = "\n" if "\n" in node else " "
-        if not self._hidden:
+        if not self._silent:
             self.texts.append(node)
 
+    def _enter(self, tag: str, step: int = 1) -> None:
+        self._raw += step * (tag in RAW_CONTAINERS)
+        self._silent += step * (tag in SILENT_CONTAINERS)
+        self._verbatim += step * (tag in VERBATIM_CONTAINERS)
+
     def handle_starttag(self, tag, attrs):
         self._flush()
         index = None
-        if not self._hidden:
+        if not self._raw:
             values = {}
             for key, value in attrs:
                 values[key] = "" if value is None else value
@@ -83,8 +96,7 @@ class _PageCollector(HTMLParser):
                 self.elements[index][3] = len(self.texts)
             return
         self._stack.append((tag, index))
-        if tag in HIDDEN_CONTAINERS:
-            self._hidden += 1
+        self._enter(tag)
 
     def handle_endtag(self, tag):
         self._flush()
@@ -97,8 +109,7 @@ class _PageCollector(HTMLParser):
             name, index = self._stack.pop()
             if index is not None:
                 self.elements[index][3] = len(self.texts)
-            if name in HIDDEN_CONTAINERS:
-                self._hidden -= 1
+            self._enter(name, -1)
 
     def handle_data(self, data):
         self._pending.append(data)
@@ -152,7 +163,7 @@ def _attribute_matches(name: str, wanted: str, actual: str | None) -> bool:
     if actual == wanted:
         return True
     if name == "class":
-        return wanted in re.split(r"[ \t\n\f\r]+", actual)
+        return wanted in _CLASS_GAP.split(actual)
     return False
 
 
@@ -227,3 +238,35 @@ def matches_of_batches(batches: Iterator[pa.RecordBatch],
             pa.array(match_idx, type=pa.int32()),
             pa.array(texts, type=pa.string()),
         ], schema=MATCH_ARROW_SCHEMA)
+
+
+def candidate_rules(html: str) -> Iterable[tuple[str | None, str | None, str | None, bytes]]:
+    """Every rule that some element of a page meets, with the digest of each non-empty cleaned text it selects.
+
+    Rules are a tag, an attribute value, or both, as ``(tag, attribute, value)`` with
+    null for what a rule leaves open; each class of an element is a value of its own.
+    """
+    page = parse_page(html)
+    found = set()
+    for tag, attrs, start, end in page.elements:
+        title = "".join(page.texts[start:end]).strip()
+        if not title:
+            continue
+        digest = hashlib.md5(title.replace("\n", " ").encode("utf-8", "replace")).digest()
+        found.add((tag, None, None, digest))
+        for name, whole in attrs.items():
+            for value in filter(None, _CLASS_GAP.split(whole)) if name == "class" else (whole,):
+                found.add((None, name, value, digest))
+                found.add((tag, name, value, digest))
+    return found
+
+
+def candidates_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``candidate_rules`` of each page of Arrow batches with ``site`` and ``html``, as rows with their site."""
+    names = ["site", "tag", "attribute", "value", "digest"]
+    for batch in batches:
+        for site, html in zip(batch.column("site").to_pylist(), batch.column("html").to_pylist(), strict=True):
+            rows = [(site, *rule) for rule in candidate_rules(html or "")]
+            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+            kinds = [pa.string()] * 4 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names)

@@ -8,6 +8,8 @@ number for the creation time and ratio, a string for the names. A string
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,16 +59,14 @@ def watch_list(watch_lists: DataFrame, list_name: str = "main") -> DataFrame:
 def _children(payloads: DataFrame) -> tuple[Column, Column]:
     """The parsed body, null unless it is exactly one JSON value, and its listing's children.
 
-    The parser stops after the first value it meets, so the body is parsed inside a
-    wrapper whose last key is only reached if nothing follows the value. Of a
-    repeated key the last value counts; the session is told so, whoever built it.
+    The parser stops after the first value it meets, so the body is parsed as the
+    first entry of a list that ends with the body's own hash. Only a body that is one
+    whole value leaves that hash in second place.
     """
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.try_parse_json(F.concat(F.lit('{"value":['), F.col("body"), F.lit('],"complete":true}')))
-    value = F.try_variant_get(wrapped, "$.value[0]", "variant")
-    single = (F.try_variant_get(wrapped, "$.complete", "boolean")
-              & F.try_variant_get(wrapped, "$.value[1]", "variant").isNull())
-    parsed = F.when(single, value)
+    seal = F.xxhash64("body")
+    sealed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(","), seal.cast("string"), F.lit("]")))
+    single = F.try_variant_get(sealed, "$[1]", "bigint") == seal
+    parsed = F.when(single, F.try_variant_get(sealed, "$[0]", "variant"))
     return parsed, F.try_variant_get(parsed, "$.data.children", "array<variant>")
 
 
@@ -103,14 +103,16 @@ def _json_string(child: Column, path: str) -> Column:
     return F.when(_json_type(child, path) == "STRING", F.try_variant_get(child, path, "string"))
 
 
-def parse_listings(payloads: DataFrame, limit: int = MAX_LISTING_POSTS) -> DataFrame:
+def parse_listings(payloads: DataFrame, limit: int = MAX_LISTING_POSTS,
+                   texts: Sequence[str] = ()) -> DataFrame:
     """Parse each landed body once into narrow rows.
 
     A body that gives posts yields one row per post among its first ``limit``
     (at most 100) children, with ``post_rank`` its 1-based position; a body that
     gives no listing yields one row with its ``payload_reason`` and no post. An
     empty listing yields one row with neither. Copies of a landed file give
-    identical rows, which are dropped.
+    identical rows, which are dropped. ``texts`` names further string fields of a
+    post to keep, such as its author.
     """
     take = max(0, min(int(limit), MAX_LISTING_POSTS))
     parsed, children = _children(payloads)
@@ -136,6 +138,7 @@ def parse_listings(payloads: DataFrame, limit: int = MAX_LISTING_POSTS) -> DataF
         _json_double(child, "$.data.upvote_ratio").alias("upvote_ratio"),
         _json_int(child, "$.data.num_comments").alias("num_comments"),
         _json_int(child, "$.data.total_awards_received").alias("total_awards_received"),
+        *[_json_string(child, f"$.data.{name}").alias(name) for name in texts],
     )
     return rows.distinct()
 

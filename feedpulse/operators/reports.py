@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.operators.deltas import HOURLY_METRICS_SQL_TEMPLATE, SNAPSHOT_DELTAS_SQL_TEMPLATE
@@ -136,9 +136,14 @@ def rule_health(pages: DataFrame, rules: DataFrame, matches: DataFrame) -> DataF
                         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("matched_pages", "matches", "titles")])
 
 
-def _with_words(titles: DataFrame) -> DataFrame:
-    words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(WORD), 0))
-    return titles.withColumn("word", F.explode(words))
+def words_of(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0))
+
+
+def title_words(titles: DataFrame) -> DataFrame:
+    """The rows once for each distinct word of their ``title``, in lower case."""
+    return titles.withColumn("word", F.explode(words_of(F.col("title"))))
 
 
 def shared_topics(headlines: DataFrame, posts: DataFrame) -> DataFrame:
@@ -149,13 +154,13 @@ def shared_topics(headlines: DataFrame, posts: DataFrame) -> DataFrame:
     costs no more than one capture.
     """
     date, first = F.to_date("fetched_at").alias("date"), F.min("fetched_at").alias("first_at")
-    in_news = (_with_words(headlines.groupBy(date, "site", "title").agg(first))
+    in_news = (title_words(headlines.groupBy(date, "site", "title").agg(first))
                .groupBy("date", "word", "site")
                .agg(F.count(F.lit(1)).alias("headlines"), F.min("first_at").alias("first_at"))
                .groupBy("date", "word")
                .agg(F.sum("headlines").alias("headlines"), F.count("site").alias("sites"),
                     F.min("first_at").alias("first_headline_at")))
-    in_posts = (_with_words(posts.groupBy(date, "subreddit", "name", "title").agg(first))
+    in_posts = (title_words(posts.groupBy(date, "subreddit", "name", "title").agg(first))
                 .groupBy("date", "word")
                 .agg(F.count_distinct("name").alias("posts"),
                      F.count_distinct("subreddit").alias("communities"),
@@ -164,6 +169,29 @@ def shared_topics(headlines: DataFrame, posts: DataFrame) -> DataFrame:
         "date", "word", "headlines", "sites", "posts", "communities", "first_headline_at", "first_post_at")
 
 
+def unusual_hours(hourly: DataFrame, lookback_days: int = 28, min_values: int = 5, factor: float = 5) -> DataFrame:
+    """Hours in which a community gained far more or less than is usual at that hour of the day.
+
+    Each measure of ``hourly_metrics`` is held against the same hour on the dates
+    before: ``usual`` is their median and ``spread`` the median distance from it. Both
+    ignore a few extreme days, and later dates never change a row.
+    """
+    measures = ["upvotes", "downvotes", "comments", "awards"]
+    values = hourly.unpivot(["subreddit", "snapshotted_on", "snapshotted_hour"], measures, "measure", "value").filter("value IS NOT NULL")
+    before = (Window.partitionBy("subreddit", "snapshotted_hour", "measure").orderBy(F.unix_date("snapshotted_on"))
+              .rangeBetween(-lookback_days, -1))
+
+    def median(numbers: Column) -> Column:
+        ordered, half = F.array_sort(numbers), F.size(numbers) / 2
+        return (F.get(ordered, F.ceil(half).cast("int") - 1) + F.get(ordered, F.floor(half).cast("int"))) / 2
+
+    known = values.withColumn("known", F.collect_list("value").over(before)).filter(F.size("known") >= min_values)
+    known = known.withColumn("usual", median(F.col("known")).cast("double"))
+    known = known.withColumn("spread", median(F.transform("known", lambda v: F.abs(v - F.col("usual")))))
+    unusual = F.abs(F.col("value") - F.col("usual")) > factor * F.greatest(F.col("spread"), F.lit(1.0))
+    return known.filter(unusual).select("subreddit", "snapshotted_on", "snapshotted_hour", "measure", "value", "usual", "spread")
+
+
 # DuckDB statements of the same results over the raw captures, as independent checks.
 DAILY_COMMUNITY_METRICS_SQL = ("SELECT subreddit, snapshotted_on, count(*)::BIGINT AS paired_hours, "
                                "sum(overlapping_posts_between_snapshots)::BIGINT AS "

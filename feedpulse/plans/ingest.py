@@ -2,8 +2,8 @@
 
 Each landed capture is ingested once. A run drops the captures that earlier runs
 recorded as ingested before it parses anything, and records its own last. A run
-that stopped in between is completed by the next: every target table keeps the
-capture id of its rows and takes only rows of capture ids it does not hold. The
+that stopped in between is completed by the next: every target table takes only the
+rows it does not hold, even if a part of a capture's rows was already stored. The
 parsed rows are checkpointed once, so the body JSON or HTML is parsed once per
 run however many tables are written from it.
 """
@@ -29,25 +29,19 @@ class IngestResult:
     appended: dict[str, int]
 
 
-def date_bounds(df: DataFrame, date_col: str) -> tuple | None:
-    """Smallest and largest ``date_col`` of ``df``, or None when it has no dates."""
-    bounds = df.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return None
-    return bounds["lo"], bounds["hi"]
+def date_bounds(captures: DataFrame) -> tuple | None:
+    """First and last capture date of landed rows, or None without any."""
+    day = capture_date(F.col("fetched_at"))
+    bounds = captures.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    return None if bounds["lo"] is None else (bounds["lo"], bounds["hi"])
 
 
-def new_captures(store: TableStore, captures: DataFrame, table: str) -> DataFrame:
+def new_captures(store: TableStore, captures: DataFrame, table: str, bounds: tuple) -> DataFrame:
     """The landed rows whose capture id ``table`` does not record as ingested.
 
     Only the record's dates that the captures span are read, and no body or page
     is shuffled while the ids of those dates are few enough to be broadcast.
     """
-    store.ensure(table)
-    dates = captures.select(capture_date(F.col("fetched_at")).alias("fetched_on"))
-    bounds = date_bounds(dates, "fetched_on")
-    if bounds is None:
-        return captures
     known = store.read(table).filter(F.col("fetched_on").between(*bounds)).select("capture_id")
     return captures.join(broadcast_if_small(known), "capture_id", "left_anti")
 
@@ -58,23 +52,6 @@ def record_ingested(store: TableStore, captures: DataFrame, table: str) -> None:
         "capture_id", capture_date(F.col("fetched_at")).alias("fetched_on")).distinct(), table)
 
 
-def append_new_captures(store: TableStore, df: DataFrame, table: str,
-                        date_col: str | None = None, bounds: tuple | None = None) -> int:
-    """Append the rows of ``df`` whose capture id ``table`` does not hold yet.
-
-    For a date-partitioned table only the dates in ``bounds`` (those ``df`` spans)
-    are scanned for held ids. The rows are counted while they are written, in one
-    job. Returns the number of rows appended.
-    """
-    existing = store.read(table)
-    if date_col is not None:
-        if bounds is None:
-            return 0
-        existing = existing.filter(F.col(date_col).between(*bounds))
-    held = existing.select("capture_id").distinct()
-    return store.append(df.join(held, "capture_id", "left_anti"), table)
-
-
 def ingest_posts(store: TableStore, payloads: DataFrame, watched: DataFrame) -> IngestResult:
     """Append the valid posts of watched feeds to ``raw_posts``; quarantine the rest.
 
@@ -82,26 +59,26 @@ def ingest_posts(store: TableStore, payloads: DataFrame, watched: DataFrame) ->
     go to ``rejected_posts`` and unusable bodies to ``rejected_payloads``, each
     with its reason; neither stops the run.
     """
-    store.ensure("raw_posts", "rejected_posts", "rejected_payloads")
-    mine = new_captures(store, listings.watched_payloads(payloads, watched), "ingested_listings")
+    tables = ("raw_posts", "rejected_posts", "rejected_payloads")
+    store.ensure(*tables, "ingested_listings")
+    bounds = date_bounds(payloads)
+    if bounds is None:
+        return IngestResult({store.name(table): 0 for table in tables})
+    mine = new_captures(store, listings.watched_payloads(payloads, watched), "ingested_listings", bounds)
+    # Every capture has a row here, with or without posts.
     parsed = listings.parse_listings(mine).checkpoint(eager=True)
     posts = listings.posts_of(parsed)
-    raw = listings.raw_post_rows(posts)
     fetched_on = capture_date(F.col("fetched_at")).alias("fetched_on")
     reason = listings.post_rejection(posts).alias("reason")
     bad_posts = posts.select("capture_id", "feed", "post_rank", "name", reason, fetched_on)
-    bad_posts = bad_posts.filter(F.col("reason").isNotNull())
-    bad_payloads = listings.payload_rejections_of(parsed).select("*", fetched_on)
-    appended = {
-        store.name("raw_posts"): append_new_captures(
-            store, raw, "raw_posts", "apicall_date", date_bounds(raw, "apicall_date")),
-        store.name("rejected_posts"): append_new_captures(
-            store, bad_posts, "rejected_posts", "fetched_on", date_bounds(bad_posts, "fetched_on")),
-        store.name("rejected_payloads"): append_new_captures(
-            store, bad_payloads, "rejected_payloads", "fetched_on",
-            date_bounds(bad_payloads, "fetched_on")),
+    rows = {
+        "raw_posts": (listings.raw_post_rows(posts), ["capture_id", "post_rank"], "apicall_date"),
+        "rejected_posts": (bad_posts.filter(F.col("reason").isNotNull()), ["capture_id", "post_rank"], "fetched_on"),
+        "rejected_payloads": (listings.payload_rejections_of(parsed).select("*", fetched_on), ["capture_id"], "fetched_on"),
     }
-    record_ingested(store, mine, "ingested_listings")
+    appended = {store.name(table): store.append_missing(df, table, key, date_col, bounds)
+                for table, (df, key, date_col) in rows.items()}
+    record_ingested(store, parsed, "ingested_listings")
     return IngestResult(appended)
 
 
@@ -111,17 +88,20 @@ def ingest_headlines(store: TableStore, pages: DataFrame, site_rules: DataFrame)
     Invalid ``[0, 0]`` rules are reported in ``invalid_rules``; the site's other
     rules still apply.
     """
-    store.ensure("headlines", "invalid_rules")
-    rules = hl.parse_site_rules(site_rules)
-    pages = new_captures(store, pages, "ingested_pages")
-    titles = hl.page_titles(hl.landed_rule_matches(pages, rules)).checkpoint(eager=True)
-    rows = titles.select(
-        capture_date(F.col("fetched_at")).alias("scrape_date"),
-        capture_time(F.col("fetched_at")).alias("scrape_time"),
-        "site", "title", "capture_id")
-    appended = {store.name("headlines"): append_new_captures(
-        store, rows, "headlines", "scrape_date", date_bounds(rows, "scrape_date"))}
-    record_ingested(store, pages, "ingested_pages")
+    store.ensure("headlines", "invalid_rules", "ingested_pages")
+    bounds = date_bounds(pages)
+    appended = {store.name("headlines"): 0}
+    if bounds is not None:
+        rules = hl.parse_site_rules(site_rules)
+        pages = new_captures(store, pages, "ingested_pages", bounds)
+        titles = hl.page_titles(hl.landed_rule_matches(pages, rules))
+        rows = titles.select(
+            capture_date(F.col("fetched_at")).alias("scrape_date"),
+            capture_time(F.col("fetched_at")).alias("scrape_time"),
+            "site", "title", "capture_id")
+        appended[store.name("headlines")] = store.append_missing(
+            rows, "headlines", ["capture_id", "title"], "scrape_date", bounds)
+        record_ingested(store, pages, "ingested_pages")
     invalid = hl.invalid_site_rules(site_rules)
     known = store.read("invalid_rules").select("site", "rule_index")
     new_invalid = invalid.join(known, ["site", "rule_index"], "left_anti")

@@ -5,6 +5,7 @@ still has typed columns, and no job depends on schema inference.
 """
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -21,6 +22,7 @@ _TYPES = {
     "string": StringType(), "int": IntegerType(), "bigint": LongType(),
     "smallint": ShortType(), "double": DoubleType(), "date": DateType(),
     "timestamp_ntz": TimestampNTZType(), "boolean": BooleanType(),
+    "binary": BinaryType(),
 }
 
 
@@ -86,3 +88,18 @@ INGESTED = _columns(
 
 INVALID_RULES = _columns(
     "site string, rule_index int, reason string")
+
+LATE_LISTINGS = _columns(
+    "capture_id bigint, feed string, fetched_at timestamp_ntz, landed_at timestamp_ntz, "
+    "fetched_on date")
+
+# How far into the landing order the hours were closed, one row per step.
+CLOSED_HOURS = _columns(
+    "landed_until timestamp_ntz")
+
+# Which dates of a table were replaced, and the folder that holds their rows since.
+CORRECTIONS = _columns(
+    "table_name string, snapshotted_on date, revision int, folder string")
+
+AUTHOR_SUMMARIES = _columns(
+    "subreddit string, active_on date, authors binary")

@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.mergeSchema": "false",
+    # Of a key repeated in a JSON object the last value counts; without this the
+    # whole body would be malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Ingestion checkpoints its parsed rows each run; let Spark delete checkpoint

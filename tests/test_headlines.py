@@ -53,13 +53,15 @@ def test_unclosed_and_cut_off_markup():
 def test_hidden_containers_and_case():
     html = ("<DIV CLASS='k'>A<template><h2>t</h2>T</template>B<style>h2{}</style></DIV>"
             "<h2 class='K'>no</h2>")
-    assert _texts(html, [["div", {"class": "k"}], ["h2", 0]]) == ["AB", "no"]
+    assert _texts(html, [["div", {"class": "k"}], ["h2", 0]]) == ["AB", "", "no"]
     assert _texts(html, [[0, {"class": "k"}]]) == ["AB"]
 
 
 def test_whitespace_nodes_and_entities():
     html = "<h2>\n \t<b>a</b>  <b>b</b>&nbsp;&#8217;&quot;</h2>"
     assert _texts(html, [["h2", 0]]) == ["\na b\xa0’\""]
+    html = "<pre> \n </pre><textarea>\t</textarea><p> \n </p><pre><b>  </b></pre><b>\t</b>"
+    assert _texts(html, [["pre", 0], ["textarea", 0], ["p", 0], ["b", 0]]) == [" \n ", "  ", "\t", "\n", "  ", " "]
 
 
 def _rules(spark, rows):

@@ -150,3 +150,15 @@ def test_command_line_runs_extract_then_transform(spark, tmp_path, capsys):
     assert reports[0]["rows"]["headlines"] == 1 and reports[0]["rows"]["raw_posts"] > 0
     assert reports[1]["rows"]["facts"] == reports[0]["rows"]["raw_posts"]
     assert reports[2]["rows"] == {"facts": 0, "metrics": 0}
+
+
+def test_a_half_finished_commit_is_completed(spark, tmp_path):
+    payloads = spark.createDataFrame(_payload_rows(), schemas.LISTING_PAYLOADS)
+    whole, stopped = (TableStore(spark, str(tmp_path / name)) for name in ("whole", "stopped"))
+    ingest.ingest_posts(whole, payloads, _watched(spark))
+    # Some rows of each capture were in place when the run stopped, and no capture was recorded.
+    stopped.append(whole.read("raw_posts").filter("post_rank % 2 = 0"), "raw_posts")
+    stopped.append(whole.read("rejected_posts").filter("post_rank % 2 = 1"), "rejected_posts")
+    ingest.ingest_posts(stopped, payloads, _watched(spark))
+    for table in ("raw_posts", "rejected_posts", "rejected_payloads", "ingested_listings"):
+        assert _sorted(stopped.read(table)) == _sorted(whole.read(table))

@@ -108,10 +108,9 @@ def test_watched_payloads_match_feed_exactly(spark):
 
 
 def test_a_body_is_one_json_value_and_may_repeat_keys(spark):
-    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
     post = '{"data":{"name":"p","name":"q","ups":1,"created_utc":1,"upvote_ratio":1.0}}'
     good = '{"data":{"children":[' + post + "]}}"
-    bodies = [good, f"  {good}\n", good + good, good + " junk", good + "]", good + "]}", good + ",", f"{good},{good}", "", "null", "[1]", good[:-1]]
+    bodies = [good, f"  {good}\n", good + good, good + " junk", good + "]", good + "]}", good + ",", f"{good},{good}", "", "null", "[1]", good[:-1], '1],"x":[2', f"{good},1],[{good}"]
     payloads = _payloads(spark, bodies)
     assert [(r["capture_id"], r["name"]) for r in listings.listing_posts(payloads).orderBy("capture_id").collect()] == [(1, "q"), (2, "q")]
     reasons = {r["capture_id"]: r["reason"] for r in listings.rejected_payloads(payloads).collect()}
