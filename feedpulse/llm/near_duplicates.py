@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair of similarity 0.8 shares no band once in 10,000 pairs.
 BANDS, ROWS = 30, 6
+#: 64-bit numbers that hold the parities of a text's shingles.
+PARITIES = 4
 #: Ids up to which a list of documents is sent to every executor.
 BROADCAST_IDS = 2_000_000
 
@@ -86,15 +88,25 @@ def _banded(batches):
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("content"), lists], ["doc_id", "content", "buckets"])
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an even or odd number of shingles falls on each of 256 places, as bits.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    places = words.mix(shingles.astype(np.uint64)) % np.uint64(64 * PARITIES)
+    odd = np.bincount(places.astype(np.int64), minlength=64 * PARITIES) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _shingled(batches):
-    """Rows (doc_id, shingles) of rows (doc_id, text): each text's distinct shingles, in 32 bits each."""
+    """Rows (doc_id, shingles, parities) of rows (doc_id, text): each text's distinct shingles, in 32 bits each."""
     for batch in batches:
         for start, texts in words.slices(batch.column("text")):
             text, shingles = distinct_shingles(texts)
             small = (shingles >> np.uint64(32)).astype(np.uint32)
             sets = [np.unique(s).view(np.int32) for s in np.split(small, np.searchsorted(text, np.arange(1, len(texts))))]
-            lists = pa.array(sets, pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, len(texts)), lists], ["doc_id", "shingles"])
+            columns = [batch.column("doc_id").slice(start, len(texts)), pa.array(sets, pa.list_(pa.int32())), pa.array([parities(s) for s in sets], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shingles", "parities"])
 
 
 @F.arrow_udf(DoubleType())
@@ -134,10 +146,16 @@ def _may_link(similarity: float) -> Column:
     """Whether members a and b, from different components, can be similar if the shingle that they meet on is the rarest they share.
 
     They then share at most what follows it in either, which must reach what the similarity asks of their sizes.
+    Nor may their parities differ in more bits than so similar sets may differ in shingles.
     """
+    both = F.col("a.size") + F.col("b.size")
+    apart = F.lit(0)
+    for k in range(PARITIES):
+        apart = apart + F.bit_count(F.get("a.parities", F.lit(k)).bitwiseXOR(F.get("b.parities", F.lit(k))))
     most = 1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    least = (F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-6
-    return (F.col("a.component") != F.col("b.component")) & (most >= least)
+    least = both * (similarity / (1 + similarity)) - 1e-6
+    differ = both * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return (F.col("a.component") != F.col("b.component")) & (most >= least) & (apart <= differ)
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -162,7 +180,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     wanted = nodes.select(F.col("node").alias("doc_id"))
     wanted = F.broadcast(wanted) if nodes.count() <= BROADCAST_IDS else wanted
     shingles = materialised(
-        documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_shingled, "doc_id long, shingles array<int>")
+        documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_shingled, "doc_id long, shingles array<int>, parities array<long>")
     )
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -175,21 +193,28 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     stars = member.join(hubs, "bucket").select(F.col("node").alias("a"), (-F.col("hub.node")).alias("b")).where("a != b").distinct()
     links = linked(stars)
 
-    grouped = member.join(connected(links), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    components = connected(links)
+    grouped = member.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = grouped.join(mixed.select("bucket"), "bucket").select("node").distinct().join(nodes, "node")
     rarest = _rarest(apart.join(shingles, F.col("node") == F.col("doc_id")), similarity)
+    sketches = shingles.select(F.col("doc_id").alias("node"), "parities")
+
+    def joined(links: DataFrame) -> DataFrame:
+        """The components once more links are known."""
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        return connected(known.unionByName(links))
 
-    meeting = _meeting(rarest, connected(links))
-    hubs = meeting.groupBy("token").agg(F.max_by(F.struct("node", "component", "size", "place"), F.struct("weight", "node")).alias("b"))
+    meeting = materialised(_meeting(rarest, components).join(sketches, "node"))
+    hubs = meeting.groupBy("token").agg(F.max_by(F.struct("node", "component", "size", "place", "parities"), F.struct("weight", "node")).alias("b"))
     pairs = meeting.alias("a").join(hubs, "token").where(_may_link(similarity))
-    links = links.unionByName(linked(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
+    components = joined(linked(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
 
-    meeting = materialised(_meeting(rarest, connected(links)))
+    meeting = materialised(_meeting(rarest, components).join(sketches, "node"))
     pairs = meeting.alias("a").join(meeting.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("a.node") < F.col("b.node")) & _may_link(similarity))
-    links = links.unionByName(linked(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
+    components = joined(linked(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
 
-    classes = texts.join(connected(links), F.col("text_id") == F.col("node"), "left").select(
+    classes = texts.join(components, F.col("text_id") == F.col("node"), "left").select(
         "content", "text_id", F.coalesce("component", "text_id").alias("class_id")
     )
     classed = signed.select("doc_id", "content").join(classes, "content").select("doc_id", "text_id", "class_id")

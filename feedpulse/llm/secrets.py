@@ -75,22 +75,24 @@ def _spans(pieces: Column, kind: str, keep) -> Column:
     return F.when(F.size(pieces) > 1, F.aggregate(pieces, start, step, lambda seen: seen["found"])).otherwise(F.array().cast(_SPAN))
 
 
-def window_entropy(value: Column, characters: str, width: int = WINDOW) -> Column:
-    """The highest entropy, in bits per character, of any `width` consecutive characters.
+def window_entropy(value: Column, characters: str, width: int = WINDOW, enough: float = math.inf) -> Column:
+    """The highest entropy, in bits per character, of any `width` consecutive characters; the first that reaches `enough`, if any does.
 
-    The value is at least that long and holds only the characters given.
+    The value is at least that long and holds only the characters given. It is taken
+    apart once, so the work grows with its length alone.
     """
     weights = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(width + 2)])
+    most = width * math.log2(width)
+    found = (math.log2(width) - enough) * width
 
     def weight(n: Column) -> Column:
         return F.element_at(weights, n + 1)
 
-    def place(i: Column) -> Column:
-        return F.position(F.substring(value, i, F.lit(1)), F.lit(characters))
+    places = F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(characters)))
+    left = F.concat(F.array_repeat(F.lit(0), width), F.slice(places, 1, F.greatest(F.size(places) - width, F.lit(0))))
 
-    def step(seen: Column, i: Column) -> Column:
-        entering = place(i)
-        leaving = F.when(i > width, place(i - width)).otherwise(F.lit(0))
+    def step(seen: Column, moved: Column) -> Column:
+        entering, leaving = moved["entering"], moved["leaving"]
         more = F.element_at(seen["counts"], entering) - F.when(entering == leaving, 1).otherwise(0)
         less = F.element_at(seen["counts"], F.greatest(leaving, F.lit(1)))
         spread = (
@@ -101,22 +103,25 @@ def window_entropy(value: Column, characters: str, width: int = WINDOW) -> Colum
         counts = F.transform(
             seen["counts"], lambda n, k: n + F.when(k + 1 == entering, 1).otherwise(0) - F.when(k + 1 == leaving, 1).otherwise(0)
         )
-        least = F.when(i >= width, F.least(seen["least"], spread)).otherwise(seen["least"])
-        return F.struct(counts.alias("counts"), spread.alias("spread"), least.alias("least"))
+        least = F.when(seen["at"] >= width - 1, F.least(seen["least"], spread)).otherwise(seen["least"])
+        after = F.struct((seen["at"] + 1).alias("at"), counts.alias("counts"), spread.alias("spread"), least.alias("least"))
+        return F.when(seen["least"] <= found, seen).otherwise(after)
 
     start = F.struct(
+        F.lit(0).alias("at"),
         F.array_repeat(F.lit(0), len(characters)).alias("counts"),
         F.lit(0.0).alias("spread"),
-        F.lit(width * math.log2(width)).alias("least"),
+        F.lit(most).alias("least"),
     )
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda seen: math.log2(width) - seen["least"] / width)
+    moves = F.zip_with(places, left, lambda i, o: F.struct(i.alias("entering"), o.alias("leaving")))
+    return F.aggregate(moves, start, step, lambda seen: math.log2(width) - seen["least"] / width)
 
 
 def looks_random(value: Column) -> Column:
     """Whether a candidate string passes the entropy bound of the smallest class that holds it, and is on no allow-list."""
     judged = F.when(value.rlike(ALLOWED), False)
     for kind in CLASSES:
-        judged = judged.when(value.rlike(f"^[{kind.characters}]+$".replace("-]", "\\-]")), window_entropy(value, kind.characters) >= kind.bits)
+        judged = judged.when(value.rlike(f"^[{kind.characters}]+$".replace("-]", "\\-]")), window_entropy(value, kind.characters, enough=kind.bits) >= kind.bits)
     return judged.otherwise(False)
 
 

@@ -93,18 +93,7 @@ def hashed_words(texts: pa.Array, stems: tuple[int, ...] = ()) -> tuple[np.ndarr
     return hash_spans(data, starts, stops), np.searchsorted(starts, ends), *cut
 
 
-def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of every run of `size` words of one sequence; a shorter one is a single run."""
-    if len(words) <= size:
-        size = max(len(words), 1)
-    count = len(words) - size + 1
-    total = np.zeros(max(count, 0), np.uint64)
-    for k in range(size):
-        total = total * _BASE + words[k : k + count]
-    return mix(total) if len(words) else np.zeros(0, np.uint64)
-
-
-def slices(texts: pa.Array, size: int = 4 << 20):
+def slices(texts: pa.Array, size: int = 1 << 20):
     """Slices (start, texts) of a column of up to `size` bytes each, so that arrays over them stay small; a longer text comes alone."""
     _, ends = text_bytes(texts)
     start = 0
