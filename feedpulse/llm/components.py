@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from feedpulse.session import materialised
 
 
+#: Rows of intermediate tables that one task takes.
+TASK_ROWS = 100_000
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """`df` computed once, in no more partitions than its rows need.
+
+    A join that leaves few rows leaves them in as many partitions as it had. Every
+    later shuffle would then write a file for each of these, however little it moves.
+    """
+    df = materialised(df)
+    return df.coalesce(df.count() // TASK_ROWS + 1)
+
+
 def _to_least(edges: DataFrame) -> DataFrame:
     """Each edge (u, v) with m, the least of u and all its v; the least is aggregated before it is joined, so a hub may have any number of edges."""
     least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -28,7 +42,7 @@ def connected(edges: DataFrame) -> DataFrame:
         large = _to_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         small = _to_least(large)
         small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(small.select("u", F.col("m").alias("v")))
-        links = materialised(small.where("u != v").distinct())
+        links = settled(small.where("u != v").distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if state == before:
             return links.select(F.col("u").alias("node"), F.col("v").alias("component"))

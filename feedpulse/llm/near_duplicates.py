@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from feedpulse.llm import words
-from feedpulse.llm.components import connected
+from feedpulse.llm.components import connected, settled
 from feedpulse.session import materialised
 
 SHINGLE_WORDS = 5
@@ -132,7 +132,7 @@ def _rarest(members: DataFrame, similarity: float) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("node").orderBy("count", "token"))
     ranked = token.join(counts, "token").withColumn("place", place)
     ranked = ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1).where("count > 1")
-    return materialised(ranked.select("token", "node", "weight", "size", "place"))
+    return settled(ranked.select("token", "node", "weight", "size", "place"))
 
 
 def _meeting(rarest: DataFrame, components: DataFrame) -> DataFrame:
@@ -175,11 +175,11 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
 
     member = texts.select(F.col("text_id").alias("node"), F.explode("buckets").alias("bucket"))
     shared = member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    member = materialised(member.join(shared, "bucket"))
-    nodes = materialised(member.groupBy("node").agg(F.sum("size").alias("weight")))
+    member = settled(member.join(shared, "bucket"))
+    nodes = settled(member.groupBy("node").agg(F.sum("size").alias("weight")))
     wanted = nodes.select(F.col("node").alias("doc_id"))
     wanted = F.broadcast(wanted) if nodes.count() <= BROADCAST_IDS else wanted
-    shingles = materialised(
+    shingles = settled(
         documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_shingled, "doc_id long, shingles array<int>, parities array<long>")
     )
 
@@ -187,7 +187,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         left = shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
         right = shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
         compared = pairs.join(left, "a").join(right, "b").select("a", "b", jaccard("left", "right").alias("similarity"))
-        return materialised(compared.where(F.col("similarity") >= similarity).select("a", "b"))
+        return settled(compared.where(F.col("similarity") >= similarity).select("a", "b"))
 
     hubs = member.join(nodes, "node").groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("node")).alias("node"))).alias("hub"))
     stars = member.join(hubs, "bucket").select(F.col("node").alias("a"), (-F.col("hub.node")).alias("b")).where("a != b").distinct()
@@ -205,12 +205,12 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         return connected(known.unionByName(links))
 
-    meeting = materialised(_meeting(rarest, components).join(sketches, "node"))
+    meeting = settled(_meeting(rarest, components).join(sketches, "node"))
     hubs = meeting.groupBy("token").agg(F.max_by(F.struct("node", "component", "size", "place", "parities"), F.struct("weight", "node")).alias("b"))
     pairs = meeting.alias("a").join(hubs, "token").where(_may_link(similarity))
     components = joined(linked(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
 
-    meeting = materialised(_meeting(rarest, components).join(sketches, "node"))
+    meeting = settled(_meeting(rarest, components).join(sketches, "node"))
     pairs = meeting.alias("a").join(meeting.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("a.node") < F.col("b.node")) & _may_link(similarity))
     components = joined(linked(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()))
 
