@@ -36,12 +36,16 @@ def date_bounds(captures: DataFrame) -> tuple | None:
     return None if bounds["lo"] is None else (bounds["lo"], bounds["hi"])
 
 
-def new_captures(store: TableStore, captures: DataFrame, table: str, bounds: tuple) -> DataFrame:
+def new_captures(store: TableStore, captures: DataFrame, table: str, bounds: tuple | None = None) -> DataFrame:
     """The landed rows whose capture id ``table`` does not record as ingested.
 
     Only the record's dates that the captures span are read, and no body or page
-    is shuffled while the ids of those dates are few enough to be broadcast.
+    is shuffled while the ids of those dates are few enough to be broadcast. The
+    dates are found here unless the caller has them as ``bounds``.
     """
+    bounds = bounds or date_bounds(captures)
+    if bounds is None:
+        return captures
     known = store.read(table).filter(F.col("fetched_on").between(*bounds)).select("capture_id")
     return captures.join(broadcast_if_small(known), "capture_id", "left_anti")
 
