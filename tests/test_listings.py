@@ -114,4 +114,4 @@ def test_a_body_is_one_json_value_and_may_repeat_keys(spark):
     payloads = _payloads(spark, bodies)
     assert [(r["capture_id"], r["name"]) for r in listings.listing_posts(payloads).orderBy("capture_id").collect()] == [(1, "q"), (2, "q")]
     reasons = {r["capture_id"]: r["reason"] for r in listings.rejected_payloads(payloads).collect()}
-    assert reasons == {k: "malformed" for k in (3, 4, 5, 6, 7, 8, 9, 12)} | {10: "no_children", 11: "no_children"}
+    assert reasons == {k: "malformed" for k in (3, 4, 5, 6, 7, 8, 9, 12, 13, 14)} | {10: "no_children", 11: "no_children"}
