@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm import words
+from feedpulse.llm.hash_sets import bit_set, in_set
 from feedpulse.session import materialised, scratch_dir
 
 LONGEST = 5
-#: Bits of a set are held in so many 64-bit numbers: 8 MB in all.
-_SLOTS = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 #: Kinds of bytes: blanks, parts of words, and marks that end a piece of text.
@@ -102,21 +101,6 @@ def _count_words(batches):
         yield pa.RecordBatch.from_arrays([lang, pa.array(hashes[used].view(np.int64)), pa.array(count[used])], ["lang", "phrase", "count"])
 
 
-def _bits(phrases: DataFrame) -> np.ndarray:
-    """The set of a column of hashes: one bit for each, in an array of fixed size."""
-    slot = F.shiftright("phrase", 6).bitwiseAND(F.lit(_SLOTS - 1)).cast("int").alias("slot")
-    rows = phrases.groupBy(slot).agg(F.expr("bit_or(shiftleft(1L, cast(phrase & 63 AS int)))").alias("bits")).toArrow()
-    result = np.zeros(_SLOTS, np.uint64)
-    if len(rows):
-        result[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return result
-
-
-def _among(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    slots = ((hashes >> np.uint64(6)) & np.uint64(_SLOTS - 1)).astype(np.int64)
-    return ((bits[slots] >> (hashes & np.uint64(63))) & np.uint64(1)).astype(bool) & (hashes != 0)
-
-
 def _grown(table: DataFrame, size: int, near, frequent) -> DataFrame:
     """Frequent phrases of `size` words that start or end with a word of the set `near`, as partial counts (phrase, count).
 
@@ -128,8 +112,8 @@ def _grown(table: DataFrame, size: int, near, frequent) -> DataFrame:
     def count(batches):
         for _, _, found in _rows_of(batches):
             *_, shorter, whole = phrase_hashes(found, size)
-            close = _among(found, near.value)
-            possible = _among(shorter, frequent.value)
+            close = in_set(found, near.value)
+            possible = in_set(shorter, frequent.value)
             if size > 2:
                 possible[: len(found) - size + 2] |= ~(close[: len(found) - size + 2] | close[size - 2 :])
             at = np.flatnonzero(whole)
@@ -152,7 +136,7 @@ def _described(table: DataFrame, frequent) -> DataFrame:
             hashes = phrase_hashes(found)
             around = np.append(found, np.uint64(0)).view(np.int64)
             for size in range(2, LONGEST + 1):
-                at = np.flatnonzero(_among(hashes[size - 1], frequent.value))
+                at = np.flatnonzero(in_set(hashes[size - 1], frequent.value))
                 if not len(at):
                     continue
                 order = at[np.argsort(hashes[size - 1][at], kind="stable")]
@@ -218,7 +202,7 @@ def _written(documents: DataFrame, wanted) -> DataFrame:
                 word = np.cumsum(row != 0) - 1
                 data = data.tobytes()
                 for size, hashes in enumerate(phrase_hashes(row), 1):
-                    at = np.flatnonzero(_among(hashes, wanted.value)) if size > 1 else []
+                    at = np.flatnonzero(in_set(hashes, wanted.value)) if size > 1 else []
                     if len(at):
                         distinct, first = np.unique(hashes[at], return_index=True)
                         spelt = [b" ".join(data[starts[k] : stops[k]] for k in range(word[i], word[i] + size)).decode() for i in at[first]]
@@ -253,7 +237,7 @@ def collocations(documents: DataFrame, top: int = 2000, least: int = 100, first_
     common = single.where(F.col("count") >= least)
 
     def share(phrases: DataFrame):
-        return spark.sparkContext.broadcast(_bits(phrases))
+        return spark.sparkContext.broadcast(bit_set(phrases.select("phrase")))
 
     def searched(reach: DataFrame) -> DataFrame:
         """The best phrases of the languages of `reach`(lang, reach), grown at words of up to so many occurrences."""
