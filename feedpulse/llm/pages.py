@@ -8,10 +8,12 @@ between main text and the rest, and the best labelling of a page decides what st
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,11 @@ from pyspark.sql import functions as F
 from feedpulse.llm.sample_pages import labelled_pages
 
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr"
+    " math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN = frozenset("head title script style noscript template textarea select option button svg math iframe object canvas audio video".split())
+_UNSEEN = frozenset("head title script style noscript template textarea select option button svg iframe object canvas audio video".split())
 #: Elements that end when one of the second set starts inside them.
 _CLOSED_BY = {
     "p": None,
@@ -34,18 +37,34 @@ _CLOSED_BY = {
     "tr": frozenset(["tr", "tbody", "tfoot"]),
     "td": frozenset(["td", "th", "tr"]),
     "th": frozenset(["td", "th", "tr"]),
-    "head": frozenset(["body"]),
 }
+_IN_HEAD = frozenset("base link meta title style script noscript template".split())
+
+
+class Element(NamedTuple):
+    """An open element: its tag and features, the block element around it, and its place among the open ones."""
+
+    tag: str
+    names: list[str]
+    around: Element | None
+    place: int
+    number: int
 
 
 class Blocks(HTMLParser):
-    """Collects a page's blocks as (features, text)."""
+    """Collects a page's blocks as (element around it, features of its text, text).
+
+    Blocks share the elements around them, so a page takes room and time in
+    proportion to its length, however deeply it is nested.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[list[str], str]] = []
-        self.open: list[tuple[str, list[str]]] = []
-        self.unseen = self.links = self.linked = 0
+        self.found: list[tuple[Element | None, list[str], str]] = []
+        self.open: list[Element] = []
+        self.count: Counter[str] = Counter()
+        self.block: Element | None = None
+        self.unseen = self.links = self.linked = self.blocks = 0
         self.parts: list[str] = []
 
     def _end_block(self) -> None:
@@ -53,30 +72,31 @@ class Blocks(HTMLParser):
             return
         text = " ".join("".join(self.parts).split())
         if text:
-            around = [name for _, names in self.open for name in names]
-            nearest = next((names for _, names in reversed(self.open) if len(names) > 1), ())
-            self.found.append(([*around, *("^" + name for name in nearest), *text_features(text, self.linked)], text))
+            self.found.append((self.block, text_features(text, self.linked), text))
         self.parts, self.linked = [], 0
 
     def _close(self, place: int) -> None:
-        if any(tag not in _INLINE for tag, _ in self.open[place:]):
+        outer = next((element for element in self.open[place:] if element.tag not in _INLINE), None)
+        if outer:
             self._end_block()
-        for tag, _ in self.open[place:]:
-            self.unseen -= tag in _UNSEEN
-            self.links -= tag == "a"
+            self.block = outer.around
+        for element in self.open[place:]:
+            self.count[element.tag] -= 1
+            self.unseen -= element.tag in _UNSEEN
+            self.links -= element.tag == "a"
         del self.open[place:]
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1].tag == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag not in _INLINE:
             self._end_block()
-            for place in range(len(self.open) - 1, -1, -1):
-                other = self.open[place][0]
-                if other in _CLOSED_BY:
-                    if other == "p" or tag in _CLOSED_BY[other]:
-                        self._close(place)
-                    break
-                if other not in _INLINE:
-                    break
+            if self.block and self.block.tag in _CLOSED_BY and (self.block.tag == "p" or tag in _CLOSED_BY[self.block.tag]):
+                self._close(self.block.place)
         if tag == "br":
             self.parts.append(" ")
         if tag not in _VOID:
@@ -85,30 +105,50 @@ class Blocks(HTMLParser):
                 for key, value in attrs:
                     if key in ("class", "id", "role") and value:
                         names += [f".{word}" for word in re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())]
-            self.open.append((tag, names))
+            element = Element(tag, names, self.block, len(self.open), self.blocks)
+            self.open.append(element)
+            if tag not in _INLINE:
+                self.block, self.blocks = element, self.blocks + 1
+            self.count[tag] += 1
             self.unseen += tag in _UNSEEN
             self.links += tag == "a"
 
     def handle_endtag(self, tag):
-        for place in range(len(self.open) - 1, -1, -1):
-            if self.open[place][0] == tag:
-                self._close(place)
-                return
+        if self.count[tag]:
+            self._close(next(place for place in range(len(self.open) - 1, -1, -1) if self.open[place].tag == tag))
 
     def handle_data(self, data):
+        if self.unseen and data.strip():
+            self._end_head()
         if not self.unseen:
             self.parts.append(data)
             if self.links:
                 self.linked += len(data)
 
     @classmethod
-    def of(cls, html: str) -> list[tuple[list[str], str]]:
+    def parsed(cls, html: str) -> list[tuple[Element | None, list[str], str]]:
         parser = cls()
         parser.feed(html)
         parser.close()
         parser._end_block()
         return parser.found
 
+    @classmethod
+    def of(cls, html: str) -> list[tuple[list[str], str]]:
+        """The blocks as (all features, text), which repeats those of the elements around them; for training pages."""
+        return [([*(name for element in reversed(list(_outwards(around))) for name in element.names), *_nearest(around), *own], text) for around, own, text in cls.parsed(html)]
+
+
+def _outwards(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.around
+
+
+def _nearest(element: Element | None) -> list[str]:
+    """Features of the innermost element that has a class, id or role."""
+    return next((["^" + name for name in outer.names] for outer in _outwards(element) if len(outer.names) > 1), [])
+
 
 def text_features(text: str, linked: int) -> list[str]:
     """Features of a block's own text: its length, how much of it is links, and how it ends."""
@@ -126,10 +166,27 @@ class Field:
 
     def labels(self, blocks: list[list[str]]) -> list[int]:
         """The best labelling, 1 for main text, by Viterbi's algorithm."""
-        weights, ((stay, enter), (leave, keep)) = self.weights, self.changes.tolist()
+        return self._best([self._sum(features) for features in blocks])
+
+    def _sum(self, features: Iterable[str]) -> float:
+        return sum(self.weights.get(name, 0.0) for name in features)
+
+    def _scores(self, blocks: list[tuple[Element | None, list[str], str]]) -> Iterator[float]:
+        """The score of each block for the main text; that of the elements around it is summed once for each element."""
+        known: dict[int, tuple[float, float]] = {-1: (0.0, 0.0)}
+        for around, own, _ in blocks:
+            new = list(itertools.takewhile(lambda element: element.number not in known, _outwards(around)))
+            for element in reversed(new):
+                total, nearest = known[element.around.number if element.around else -1]
+                if len(element.names) > 1:
+                    nearest = self._sum("^" + name for name in element.names)
+                known[element.number] = total + self._sum(element.names), nearest
+            yield sum(known[around.number if around else -1]) + self._sum(own)
+
+    def _best(self, scores: list[float]) -> list[int]:
+        (stay, enter), (leave, keep) = self.changes.tolist()
         rest, main, steps = 0.0, 0.0, []
-        for place, features in enumerate(blocks):
-            score = sum(weights.get(name, 0.0) for name in features)
+        for place, score in enumerate(scores):
             if place:
                 from_main, to_main = main + leave > rest + stay, main + keep > rest + enter
                 rest, main = (main + leave if from_main else rest + stay), (main + keep if to_main else rest + enter)
@@ -140,12 +197,12 @@ class Field:
         for step in reversed(steps):
             label = int(step[label])
             result.append(label)
-        return result[::-1] if blocks else []
+        return result[::-1] if scores else []
 
     def text(self, html: str | None) -> str:
         """The main text of a page, one block a line."""
-        blocks = Blocks.of(html or "")
-        return "\n".join(text for (_, text), main in zip(blocks, self.labels([b[0] for b in blocks]), strict=True) if main)
+        blocks = Blocks.parsed(html or "")
+        return "\n".join(text for (*_, text), main in zip(blocks, self._best(list(self._scores(blocks))), strict=True) if main)
 
 
 def train(pages: Iterable[tuple[list[list[str]], list[int]]], epochs: int = 25, rate: float = 0.1, decay: float = 1e-3) -> Field:

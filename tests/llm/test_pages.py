@@ -1,11 +1,12 @@
 """Main text of pages: held-out labelled pages, written-out cases, and the chain's arithmetic."""
 
 import itertools
+import time
 
 import numpy as np
 
 from feedpulse.llm import queries
-from feedpulse.llm.pages import Blocks, Field, fit_extractor, marginals
+from feedpulse.llm.pages import Blocks, Field, fit_extractor, marginals, train
 from feedpulse.llm.sample_pages import labelled_pages
 
 PAGES = {
@@ -19,6 +20,8 @@ PAGES = {
     ),
     5: ("<article>" + "<p>word</p>" * 20000 + "</article>", "\n".join(["word"] * 20000)),
     6: ("<article><p>cut off &lt;here", "cut off <here"),
+    8: ("<head><title>Feeds</title><article><p>The head of this page was never closed.</p></article>", "The head of this page was never closed."),
+    9: ("<article><p>Here <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>", "Here a=2 holds."),
     7: ("<nav><ul><li><a href=/>Home</a></li></ul></nav>", ""),
 }
 
@@ -41,6 +44,23 @@ def test_labels_match_blocks_and_held_out_pages(spark):
     assert right / len(pages) > 0.85
 
 
+def test_scores_of_shared_elements_match_those_of_all_features():
+    field = train(([b[0] for b in Blocks.of(html)], labels) for html, labels in labelled_pages(60, seed=3))
+    for html, _ in labelled_pages(100, seed=12):
+        blocks = Blocks.of(html)
+        expected = "\n".join(text for (_, text), main in zip(blocks, field.labels([b[0] for b in blocks]), strict=True) if main)
+        assert field.text(html) == expected
+
+
+def test_deeply_nested_page_takes_seconds():
+    """A megabyte of elements that are never closed, and end tags that close none."""
+    field = Field({"<article>": 9.0}, np.zeros((2, 2)))
+    started = time.monotonic()
+    assert field.text("<article>" + "<div>word</i>" * 80_000) == "\n".join(["word"] * 80_000)
+    assert field.text("<article>" + "<b>" * 100_000 + "<div>word</div>" * 60_000).count("word") == 60_000
+    assert time.monotonic() - started < 30
+
+
 def test_shared_pages(spark, data_root):
     found = queries.page_texts(spark, f"{data_root}/odd").collect()
     html = {r.page_id: r.html for r in spark.read.parquet(f"{data_root}/odd/pages.parquet").collect()}
