@@ -204,13 +204,16 @@ def licences(documents: DataFrame) -> DataFrame:
 
 
 def _matched(sentences: Column) -> Column:
-    """The licences whose rules occur in a sequence of sentence identifiers."""
-    line = F.concat(F.lit(","), F.array_join(sentences, ","), F.lit(","))
+    """The licences whose rules occur in a sequence of sentence identifiers; a rule that starts a longer one counts only apart from it."""
+
+    def written(rule: tuple[str, ...]) -> str:
+        return "".join(f"<{sentence}>" for sentence in rule)
+
+    line = F.array_join(F.transform(sentences, lambda sentence: F.concat(F.lit("<"), sentence, F.lit(">"))), "")
     names = []
     for name, rule in RULES:
-        holds = line.contains(f",{','.join(rule)},")
-        for _, longer in RULES:
-            if len(longer) > len(rule) and longer[: len(rule)] == rule:
-                holds &= ~line.contains(f",{','.join(longer)},")
-        names.append(F.when(holds, F.lit(name)))
+        rest = line
+        for longer in sorted((longer for _, longer in RULES if len(longer) > len(rule) and longer[: len(rule)] == rule), key=len, reverse=True):
+            rest = F.replace(rest, F.lit(written(longer)), F.lit("|"))
+        names.append(F.when(rest.contains(written(rule)), F.lit(name)))
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*names))))

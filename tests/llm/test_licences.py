@@ -23,11 +23,18 @@ modification, are permitted provided that the following conditions are met:
    this list of conditions and the following disclaimer in the documentation
    and/or other materials provided with the distribution.
 """
+BSD_THREE = BSD + """3. Neither the name of the copyright holder nor the names of its contributors may
+   be used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""
 TEXTS = {
     1: ("Prose here.\nLicensed under the Apache License, Version 2.0.\nMore", ["Apache-2.0"]),
     2: ("a\nLicensed under CC BY-NC 4.0.\nb. Released under the MIT License.", ["CC-BY-NC-4.0", "MIT"]),
     3: (MIT, ["MIT"]),
     4: (BSD, ["BSD-2-Clause"]),
+    11: (BSD_THREE, ["BSD-3-Clause"]),
+    12: (BSD + "Other files:\n" + BSD_THREE, ["BSD-2-Clause", "BSD-3-Clause"]),
+    13: (BSD_THREE + BSD_THREE, ["BSD-3-Clause"]),
     5: ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.", []),
     6: ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),
     7: ("Nothing about a licence here.", None),
