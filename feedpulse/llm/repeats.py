@@ -33,6 +33,8 @@ BEFORE = PASSAGE - ANCHOR
 CORE = PASSAGE - BEFORE // 2
 #: Suffixes whose surroundings are laid out at a time.
 AT_ONCE = 10_000
+#: A key with more than one in so many rows is hot; there are never more hot keys than this.
+HOT = 10_000
 
 _FACTORS = words.mix(np.arange(1, BEFORE + PASSAGE + 1, dtype=np.uint64)) | np.uint64(1)
 _ONE = np.uint64(1)
@@ -104,10 +106,11 @@ def _binary(rows: np.ndarray, shown: np.ndarray) -> pa.Array:
 
 
 def _suffixes(batches, shared):
-    """Rows (doc_id, place, entry, runs, before, after) of rows (doc_id, text), of anchors with a core in the set `shared`.
+    """Rows (doc_id, place, entry, runs, count, before, after) of rows (doc_id, text), of anchors with a core in the set `shared`.
 
     `runs` has bit k set if the anchor is that of the run of fifty words that starts
-    k words before it. The words themselves stand only in a document's first row of an entry.
+    k words before it. The words themselves, and how many rows share them, stand only
+    in a document's first row of an entry.
     """
     for batch in batches:
         for start, texts in words.slices(batch.column("text")):
@@ -127,8 +130,8 @@ def _suffixes(batches, shared):
                 order = np.lexsort((entry, owner))
                 new = np.ones(len(order), bool)
                 new[1:] = (entry[order][1:] != entry[order][:-1]) | (owner[order][1:] != owner[order][:-1])
-                shown = np.zeros(len(order), bool)
-                shown[order[new]] = True
+                count = np.zeros(len(order), np.int64)
+                count[order[new]] = np.diff(np.append(np.flatnonzero(new), len(order)))
                 short = np.where(inside, np.maximum(around >> np.uint64(32), _ONE), np.uint64(0))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -136,10 +139,11 @@ def _suffixes(batches, shared):
                         pa.array(places - begins[owner], pa.int32()),
                         pa.array(entry.view(np.int64)),
                         pa.array(bits.view(np.int64)),
-                        _binary(short[:, :BEFORE], shown),
-                        _binary(short[:, BEFORE:], shown),
+                        pa.array(count),
+                        _binary(short[:, :BEFORE], count > 0),
+                        _binary(short[:, BEFORE:], count > 0),
                     ],
-                    ["doc_id", "place", "entry", "runs", "before", "after"],
+                    ["doc_id", "place", "entry", "runs", "count", "before", "after"],
                 )
 
 
@@ -154,7 +158,7 @@ def _common(rows: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _compared(batches, onwards: bool):
-    """Rows (entry, found, possible) of sorted entries that one document holds alone.
+    """Rows (entry, count, found, possible) of sorted entries that one document holds alone.
 
     `found` are the runs of fifty words shared with the nearest entries of other
     documents, `possible` those that any entry may share. Where a batch starts or
@@ -178,8 +182,8 @@ def _compared(batches, onwards: bool):
         possible = ~below(PASSAGE - reach) if onwards else below(reach)
         possible[open_ended] = ~np.uint64(0)
         runs, alone = runs.view(np.uint64), low == high
-        columns = [batch.column("entry").to_numpy(), (found & runs).view(np.int64), (possible & runs).view(np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array(x[alone]) for x in columns], ["entry", "found", "possible"])
+        columns = [batch.column("entry").to_numpy(), batch.column("count").to_numpy(), (found & runs).view(np.int64), (possible & runs).view(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(x[alone]) for x in columns], ["entry", "count", "found", "possible"])
 
 
 def _runs(batches):
@@ -212,11 +216,19 @@ def _passages(batches):
         )
 
 
+def _spread_join(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """Rows joined with a table of (key, count, ...) that says how many rows each key has; the rows of hot keys stay where they are."""
+    hot = F.col("count") > F.lit((keyed.agg(F.sum("count")).first()[0] or 0) / HOT)
+    common = F.broadcast(keyed.where(hot).drop("count"))
+    rest = rows.join(common.select(key), key, "left_anti").join(keyed.where(~hot).drop("count"), key)
+    return rows.join(common, key).unionByName(rest)
+
+
 def _neighbours(entries: DataFrame, onwards: bool) -> DataFrame:
     """Entries compared with their neighbours in the order of their words onwards, or of their anchor and the words before it."""
     order = ["after", "before"] if onwards else [F.substring("after", 1, 4 * ANCHOR), "before", "after"]
     ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(functools.partial(_compared, onwards=onwards), "entry long, found long, possible long")
+    return ordered.mapInArrow(functools.partial(_compared, onwards=onwards), "entry long, count long, found long, possible long")
 
 
 def _unsettled(entries: DataFrame, marks: DataFrame) -> DataFrame:
@@ -226,8 +238,9 @@ def _unsettled(entries: DataFrame, marks: DataFrame) -> DataFrame:
     still = entries.select("entry", anchor).join(still, "entry").select("anchor").distinct()
     around = entries.select("*", anchor).join(still, "anchor", "left_semi").drop("anchor")
     runs = materialised(around.mapInArrow(_runs, "entry long, low long, high long, bit long, run long"))
-    shared = runs.groupBy("run").agg(F.min("low").alias("least"), F.max("high").alias("greatest")).where("least < greatest")
-    return runs.join(shared, "run", "left_semi").groupBy("entry").agg(F.bit_or("bit").alias("found"))
+    shared = runs.groupBy("run").agg(F.min("low").alias("least"), F.max("high").alias("greatest"), F.count("*").alias("count"))
+    shared = materialised(shared.where("least < greatest").select("run", "count"))
+    return _spread_join(runs, shared, "run").groupBy("entry").agg(F.bit_or("bit").alias("found"))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -243,18 +256,18 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     held = texts.mapInArrow(_cores, "core long, doc_id long").groupBy("core").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = documents.sparkSession.sparkContext.broadcast(bit_set(held.where("low < high").select("core")))
 
-    columns = "doc_id long, place int, entry long, runs long, before binary, after binary"
+    columns = "doc_id long, place int, entry long, runs long, count long, before binary, after binary"
     suffixes = materialised(texts.mapInArrow(functools.partial(_suffixes, shared=shared), columns))
     grouped = suffixes.where("length(after) > 0").groupBy("entry", "runs", "before", "after")
-    entries = materialised(grouped.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
+    entries = materialised(grouped.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum("count").alias("count")))
 
-    whole = entries.where("low < high").select("entry", F.col("runs").alias("found"), F.col("runs").alias("possible"))
+    whole = entries.where("low < high").select("entry", "count", F.col("runs").alias("found"), F.col("runs").alias("possible"))
     compared = _neighbours(entries, True).unionByName(_neighbours(entries, False))
-    marks = compared.groupBy("entry").agg(F.bit_or("found").alias("found"), F.bit_and("possible").alias("possible"))
+    marks = compared.groupBy("entry", "count").agg(F.bit_or("found").alias("found"), F.bit_and("possible").alias("possible"))
     marks = materialised(marks.unionByName(whole))
-    found = marks.select("entry", "found").unionByName(_unsettled(entries, marks))
-    found = found.where("found != 0").groupBy("entry").agg(F.bit_or("found").alias("found"))
+    found = marks.select("entry", "count", "found").unionByName(_unsettled(entries, marks).withColumn("count", F.lit(0)))
+    found = found.groupBy("entry").agg(F.max("count").alias("count"), F.bit_or("found").alias("found")).where("found != 0")
 
-    places = suffixes.select("doc_id", "place", "entry").join(found, "entry").groupBy("doc_id").agg(F.collect_set(F.struct("place", "found")).alias("at"))
+    places = _spread_join(suffixes.select("doc_id", "place", "entry"), materialised(found), "entry").groupBy("doc_id").agg(F.collect_set(F.struct("place", "found")).alias("at"))
     places = places.select("doc_id", F.col("at.place").alias("places"), F.col("at.found").alias("runs"))
     return places.mapInArrow(_passages, "doc_id long, begin int, end int")
