@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from feedpulse.llm.tokens import word_encoder
+from feedpulse.llm.tokens import WordEncoder
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Sequences whose parts are packed together.
@@ -66,7 +66,7 @@ def packed(documents: DataFrame, tokenizer: str | None = None, capacity: int = 1
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def pack(batches):
-        encoder = word_encoder(path)
+        encoder = WordEncoder(path)  # per task, so that the worker's memory is free for what follows
         sequence = TaskContext.get().partitionId() << 32
         parts: list[tuple[int | None, int, int, np.ndarray]] = []  # doc_id, start, tokens of the document, ids
         held = 0

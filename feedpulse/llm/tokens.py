@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import unicodedata
 
 import numpy as np
@@ -59,12 +58,6 @@ def word_edges(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edge)
 
 
-@functools.lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of a tokenizer file; a Python worker keeps it from task to task."""
-    return WordEncoder(path)
-
-
 class WordEncoder:
     """Encodes texts with the file of a byte-level BPE tokenizer that changes no text before it splits it.
 

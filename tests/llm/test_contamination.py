@@ -3,6 +3,9 @@
 import hashlib
 import re
 
+import pytest
+
+from feedpulse.llm import contamination as module
 from feedpulse.llm import queries
 from feedpulse.llm.contamination import contamination, without_contaminated
 
@@ -58,7 +61,10 @@ def result(frame):
     return {r.doc_id: (r.n_words, r.n_hit, list(r["items"])) for r in frame.collect()}
 
 
-def test_small_rows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 700, 0])
+def test_small_rows(spark, monkeypatch, broadcast_bytes):
+    """All windows in memory, only their rarest words, or neither."""
+    monkeypatch.setattr(module, "BROADCAST_BYTES", broadcast_bytes)
     documents = spark.createDataFrame([(*d, "x") for d in DOCUMENTS], "doc_id long, text string, word string")
     items = spark.createDataFrame([(*i, 1) for i in ITEMS], "item_id long, text string, count int")
     assert result(contamination(documents, items)) == searched(DOCUMENTS, ITEMS)
@@ -67,6 +73,14 @@ def test_small_rows(spark):
     assert {r.doc_id for r in kept.collect()} == {2, 3, 4, 7, 9}
 
 
+def test_long_texts_send_no_whole_text_per_word(spark, monkeypatch):
+    monkeypatch.setattr(module, "BROADCAST_BYTES", 0)
+    tail = "two three four five six seven eight nine ten eleven"
+    documents = spark.createDataFrame([(1, "one " * 300_000 + tail)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one one " + tail)], "item_id long, text string")
+    assert result(contamination(documents, items)) == {1: (300_010, 12, ["1"])}
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame(DOCUMENTS, "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
