@@ -28,22 +28,26 @@ def _to_least(edges: DataFrame) -> DataFrame:
     return edges.join(least, "u")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node of links (u, v) has one link to a node that links no further."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into"))
+    ends = ends.unionByName(links.select(F.col("v").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into")))
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return nodes.agg(F.count_if(F.col("out") + F.col("into") > 1)).first()[0] == 0
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Components of the graph with edges (a, b): one row (node, component) per node that is not its component's least.
 
-    Alternates two steps until nothing changes: every node links its greater
+    Alternates two steps until only stars are left: every node links its greater
     neighbours to its least one, then its smaller neighbours and itself. The
     rounds grow with the logarithm of the longest path, and all links stay in Spark.
     """
-    links = edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    before = None
-    while True:
+    links = settled(edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _to_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         small = _to_least(large)
         small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(small.select("u", F.col("m").alias("v")))
         links = settled(small.where("u != v").distinct())
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if state == before:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = state
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -198,7 +198,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMP
 
     sample = labelled_texts(documents, labels, sample_rows).mapInArrow(pooled, "doc_id long, label int, vector array<double>")
     rows = sample.toArrow().sort_by("doc_id")
-    x = np.array(rows["vector"].to_pylist(), float).reshape(-1, WIDTH)
+    x = rows["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, WIDTH)
     network = context.broadcast(train(x, rows["label"].to_numpy()))
 
     @F.arrow_udf("double")
