@@ -114,9 +114,9 @@ def _grown(table: DataFrame, size: int, near, frequent) -> DataFrame:
             *_, shorter, whole = phrase_hashes(found, size)
             close = in_set(found, near.value)
             possible = in_set(shorter, frequent.value)
-            if size > 2:
-                possible[: len(found) - size + 2] |= ~(close[: len(found) - size + 2] | close[size - 2 :])
             at = np.flatnonzero(whole)
+            if size > 2 and len(at):
+                possible[: len(found) - size + 2] |= ~(close[: len(found) - size + 2] | close[size - 2 :])
             at = at[(close[at] | close[at + size - 1]) & possible[at] & possible[at + 1]]
             hashes, counts = np.unique(whole[at], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["phrase", "count"])
@@ -170,17 +170,20 @@ def _scored(described: DataFrame, counts: DataFrame, totals: DataFrame) -> DataF
 
     A longer phrase that occurs as often holds every occurrence, so it shows as a
     neighbour that never changes. The weakest cut counts, the first among equals.
+    A phrase is left out unless both parts of each cut have been counted: the cuts
+    that are known could make it look stronger than it is.
     """
     alone = described.where((F.size("heads") == LONGEST - 1) | (F.col("before").isNull() & F.col("after").isNull()))
     alone = alone.join(counts.withColumnRenamed("count", "a"), "phrase").join(totals, "lang")
-    cuts = alone.select("lang", "phrase", "a", "n", F.posexplode(F.arrays_zip("heads", "tails")).alias("cut", "part"))
+    cuts = alone.select("lang", "phrase", "a", "n", F.size("heads").alias("cuts"), F.posexplode(F.arrays_zip("heads", "tails")).alias("cut", "part"))
     left = counts.select(F.col("phrase").alias("head"), F.col("count").alias("l"))
     right = counts.select(F.col("phrase").alias("tail"), F.col("count").alias("r"))
     cuts = cuts.join(left, F.col("part.heads") == F.col("head")).join(right, F.col("part.tails") == F.col("tail"))
     a, n, l, r = (F.col(c).cast("decimal(19,0)") for c in "anlr")
     cuts = cuts.withColumn("top", a * n * 1000).withColumn("bottom", l * r).withColumn("score", F.expr("top div bottom"))
-    weakest = cuts.groupBy("lang", "phrase").agg(F.min(F.struct("score", "cut", "a", "l", "r", "n")).alias("weakest"))
-    return weakest.select("lang", "phrase", *[f"weakest.{c}" for c in ("a", "l", "r", "n", "score")])
+    weakest = cuts.groupBy("lang", "phrase", "cuts").agg(
+        F.min(F.struct("score", "cut", "a", "l", "r", "n")).alias("weakest"), F.count(F.lit(1)).alias("known"))
+    return weakest.where(F.col("known") == F.col("cuts")).select("lang", "phrase", *[f"weakest.{c}" for c in ("a", "l", "r", "n", "score")])
 
 
 def _best(scored: DataFrame, top: int) -> DataFrame:

@@ -66,3 +66,14 @@ def test_empty_tables_and_clashing_columns(spark):
     rows = [("one two three", "en", 1, 2)] * 120
     got = collocations(spark.createDataFrame(rows, "text string, lang string, phrase int, count int")).collect()
     assert [tuple(r) for r in got] == [("en", 1, "one two three", 120, 120, 120, 360, 3000)]
+
+
+def test_a_phrase_ranks_only_by_all_its_cuts(spark):
+    """Made up for the test: `x b c` looks stronger than `d e` while `b c` is not counted, as b and c are frequent."""
+    rows = [("x b c", "en")] * 6 + [("x", "en")] * 12 + [("b c", "en")] * 24 + [("b", "en")] * 270 + [("d e", "en")] * 40
+    got = collocations(spark.createDataFrame(rows, "text string, lang string"), 1, 4, 5).collect()
+    assert [tuple(r) for r in got] == [("en", 1, "d e", 40, 40, 40, 428, 10700)] == _plain(rows, 1, 4)
+
+
+def test_a_single_word_has_no_phrases(spark):
+    assert collocations(spark.createDataFrame([("alone", "en")], "text string, lang string").coalesce(1)).count() == 0
