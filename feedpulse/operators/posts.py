@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.operators.reports import title_words
@@ -52,30 +52,26 @@ def removed_posts(posts: DataFrame) -> DataFrame:
 def news_reactions(topics: DataFrame, posts: DataFrame, window: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
     """Each post's upvotes when its topic first made headlines that day, and ``window`` later.
 
-    Takes ``shared_topics`` rows, and ``parse_listings`` posts with their ``title``. The
-    moments asked for are sorted in among the post's snapshots, and each takes the last
-    snapshot before it. So no snapshot is compared with more than its neighbours.
+    Takes ``shared_topics`` rows, and ``parse_listings`` posts with their ``title``. Each
+    post of a topic is one row, sorted in among the post's snapshots by the time of the
+    first headline; one pass over them finds the last snapshot up to both moments.
     """
     on_date = F.to_date("fetched_at").alias("date")
     titled = posts.filter("name IS NOT NULL AND title IS NOT NULL").select(on_date, "name", "title").distinct()
     held = title_words(titled).select("date", "word", "name").distinct()
-    asked = held.join(topics.select("date", "word", "first_headline_at"), ["date", "word"])
-
-    key = F.struct("date", "word", "first_headline_at")
-    moments = asked.select("name", key.alias("topic"), F.explode(F.array(
-        F.struct(F.col("first_headline_at").alias("at"), F.lit(False).alias("after")),
-        F.struct((F.col("first_headline_at") + F.lit(window)).alias("at"), F.lit(True).alias("after")))).alias("m"))
-    seen = posts.filter("name IS NOT NULL AND ups IS NOT NULL").select(
-        "name", F.col("fetched_at").alias("at"), F.struct(F.col("fetched_at").alias("at"), "ups").alias("snapshot"),
-        "capture_id", (-F.col("post_rank")).alias("place"))
-    line = seen.unionByName(moments.select("name", "m.at", "topic", "m.after"), allowMissingColumns=True)
-    order = Window.partitionBy("name").orderBy("at", F.col("topic").isNotNull(), "capture_id", "place")
-    latest = F.last("snapshot", ignorenulls=True).over(order)
-    found = line.withColumn("latest", latest).filter("topic IS NOT NULL")
-    before = F.max(F.when(~F.col("after"), F.col("latest")))
-    after = F.max(F.when(F.col("after") & (F.col("latest.at") > F.col("topic.first_headline_at")), F.col("latest")))
-    pairs = found.groupBy("topic", "name").agg(before.alias("b"), after.alias("a"))
-    return pairs.select(
-        "topic.date", "topic.word", F.col("name").alias("post_id"), "topic.first_headline_at",
+    asked = held.join(topics.select("date", "word", F.col("first_headline_at").alias("at")), ["date", "word"])
+
+    snapshot = F.struct(F.col("fetched_at").alias("at"), "capture_id", (-F.col("post_rank")).alias("place"), "ups")
+    seen = posts.filter("name IS NOT NULL AND ups IS NOT NULL").select("name", F.col("fetched_at").alias("at"), snapshot.alias("snapshot"))
+    line = seen.unionByName(asked, allowMissingColumns=True)
+
+    def latest(until: str) -> Column:
+        return F.expr(f"max(snapshot) OVER (PARTITION BY name ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND {until})")
+
+    later = f"INTERVAL '{window.total_seconds():.6f}' SECOND FOLLOWING"
+    found = line.select("date", "word", "name", "at", latest("CURRENT ROW").alias("b"), latest(later).alias("a")).filter("word IS NOT NULL")
+    after = F.when(F.col("a.at") > F.col("at"), F.col("a"))
+    return found.select(
+        "date", "word", F.col("name").alias("post_id"), F.col("at").alias("first_headline_at"),
         F.col("b.at").alias("before_at"), F.col("b.ups").alias("upvotes_before"),
-        F.col("a.at").alias("after_at"), F.col("a.ups").alias("upvotes_after"))
+        after["at"].alias("after_at"), after["ups"].alias("upvotes_after"))

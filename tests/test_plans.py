@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from feedpulse import entrypoints
-from feedpulse.operators import listings
+from feedpulse.operators import listings, posts
 from feedpulse.sources import read_listing_payloads, read_watch_lists
 
 
@@ -43,3 +44,12 @@ def test_window_filter_reaches_the_scan(spark, data_root):
     plan = _executed(entrypoints.missing_fact_slots(spark, os.path.join(data_root, "sf0.01")))
     assert "PushedFilters: [IsNotNull(apicall_date), GreaterThan(apicall_date,2025-03-03)" in plan
     assert "ReadSchema: struct<apicall_date:date,apicall_time:string>" in plan
+
+
+def test_news_reactions_put_a_post_in_order_once(spark):
+    at = dt.datetime(2025, 3, 1, 10)
+    topics = spark.createDataFrame([(at.date(), "storm", at)], "date date, word string, first_headline_at timestamp_ntz")
+    seen = spark.createDataFrame([(1, at, 1, "p1", 5, "Storm")],
+                                 "capture_id long, fetched_at timestamp_ntz, post_rank int, name string, ups int, title string")
+    plan = _executed(posts.news_reactions(topics, seen))
+    assert plan.count("Window") == 1 and "SortAggregate" not in plan
