@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
+
 from feedpulse import schemas
 from feedpulse.operators import headline_changes, headlines
-from feedpulse.operators.html_match import match_rules, parse_page
+from feedpulse.operators.html_match import candidates_of_batches, match_rules, parse_page
 
 T0 = dt.datetime(2025, 3, 1, 10, 8, 0)
 
@@ -94,3 +97,15 @@ def test_rules_are_ranked_by_the_headlines_they_select(spark):
         want += [(site, i, *rule, len(texts & known[site]), len(texts), -score) for i, (score, _, rule, texts) in enumerate(sorted(scored)[:6], 1)]
     got = headline_changes.replacement_rules(titles, pages, since, 6)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_candidates_hold_few_pages_of_a_batch_at_a_time():
+    # Made up for the test: 500 pages of 100 KB in one batch.
+    page = "<h2>Title</h2>" + "word " * 20_000
+    batch = pa.RecordBatch.from_pydict({"site": ["a"] * 500, "html": [page] * 500})
+    tracemalloc.start()
+    found = sum(part.num_rows for part in candidates_of_batches(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 500
+    assert peak < 10e6
