@@ -32,6 +32,8 @@ _MATCH_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": "match_index", "type": "integer", "nullable": True, "metadata": {}},
     {"name": "text", "type": "string", "nullable": True, "metadata": {}},
 ]})
+# So many bytes of pages are dealt to one task.
+TASK_BYTES = 16 << 20
 _NUMERIC = ["TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT"]
 
 
@@ -93,15 +95,14 @@ def _without_copies(matches: DataFrame) -> DataFrame:
 
 
 def spread_pages(pages: DataFrame) -> DataFrame:
-    """Spread pages round-robin when the scan gives fewer partitions than cores.
+    """Spread pages round-robin, over all cores and so that no task gets much more than ``TASK_BYTES`` of ``html``.
 
-    Large inputs already arrive in many splits and are left alone; a small table
-    stored as one row group would otherwise be parsed by a single Python worker.
+    A Python worker receives its pages in batches of thousands of rows, so the share
+    of a task bounds its memory, however large the table or its files are.
     """
+    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+    return pages.repartition(max(cores, -(-size // TASK_BYTES)))
 
 
 def match_pages(pages: DataFrame, rules: Sequence | None = None) -> DataFrame:

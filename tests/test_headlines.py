@@ -155,3 +155,13 @@ def test_matching_holds_few_pages_of_a_batch_at_a_time():
     tracemalloc.stop()
     assert found == list(range(500))
     assert peak < 10e6
+
+
+def test_tasks_get_few_pages_however_large_the_table(spark):
+    # Made up for the test: 600 pages of 100 KB, in one partition.
+    pages = spark.range(0, 600, 1, 1).withColumn("html", F.concat(F.col("id").cast("string"), F.repeat(F.lit("word "), 20_000)))
+    spread = headlines.spread_pages(pages)
+    dealt = [r["n"] for r in spread.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("html")).alias("n")).collect()]
+    assert sum(dealt) == pages.agg(F.sum(F.octet_length("html"))).first()[0]
+    assert max(dealt) < 1.1 * headlines.TASK_BYTES
+    assert headlines.spread_pages(pages.limit(0)).count() == 0
