@@ -25,6 +25,9 @@ from feedpulse.llm.hash_sets import bit_set, in_set
 from feedpulse.session import materialised, scratch_dir
 
 LONGEST = 5
+#: Texts and hashed words are worked on in slices of so many bytes. The arrays over a
+#: slice take many times its bytes, and Python workers keep much of what they once took.
+TEXT_BYTES, WORD_BYTES = 1 << 18, 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 #: Kinds of bytes: blanks, parts of words, and marks that end a piece of text.
@@ -71,7 +74,7 @@ def phrase_hashes(found: np.ndarray, longest: int = LONGEST) -> list[np.ndarray]
 def _hashed(batches):
     """Rows (lang, words) of rows (lang, text): each text's word hashes, with a 0 before each piece."""
     for batch in batches:
-        for start, texts in words.slices(batch.column("text"), 1 << 20):
+        for start, texts in words.slices(batch.column("text"), TEXT_BYTES):
             langs = batch.column("lang").slice(start, len(texts))
             hashes, _, _, text, opens, _ = word_spans(texts, langs)
             place = np.arange(len(hashes)) + np.cumsum(opens)
@@ -87,7 +90,7 @@ def _hashed(batches):
 def _rows_of(batches):
     """Slices of the table of hashed words: languages, where each text ends, and the words of all."""
     for batch in batches:
-        for start, part in words.slices(batch.column("words"), 1 << 22):
+        for start, part in words.slices(batch.column("words"), WORD_BYTES):
             data, ends = words.text_bytes(part)
             if len(data):
                 yield batch.column("lang").slice(start, len(part)), ends // 8, np.frombuffer(data.tobytes(), np.uint64)
@@ -124,6 +127,12 @@ def _grown(table: DataFrame, size: int, near, frequent) -> DataFrame:
     return table.mapInArrow(count, "phrase long, count long")
 
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    """The rows of a table of numbers as lists, without a Python object for each."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1])
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))
+
+
 def _described(table: DataFrame, frequent) -> DataFrame:
     """What surrounds and makes up each phrase of the set `frequent`, as partial rows.
 
@@ -148,9 +157,8 @@ def _described(table: DataFrame, frequent) -> DataFrame:
                     sides += [np.minimum.reduceat(beside, first), np.maximum.reduceat(beside, first)]
                 parts = [np.stack(part, axis=1).view(np.int64) for part in (
                     [hashes[cut - 1][one] for cut in range(1, size)], [hashes[size - cut - 1][one + cut] for cut in range(1, size)])]
-                lists = [pa.array(list(part), pa.list_(pa.int64())) for part in parts]
                 lang = langs.take(pa.array(np.searchsorted(ends, one, "right")))
-                columns = [lang, pa.array(phrase[first].view(np.int64)), *lists, *map(pa.array, sides)]
+                columns = [lang, pa.array(phrase[first].view(np.int64)), *map(_lists, parts), *map(pa.array, sides)]
                 yield pa.RecordBatch.from_arrays(columns, _DESCRIBED)
 
     rows = table.mapInArrow(describe, "lang string, phrase long, heads array<long>, tails array<long>, b0 long, b1 long, a0 long, a1 long")
@@ -197,7 +205,7 @@ def _written(documents: DataFrame, wanted) -> DataFrame:
 
     def write(batches):
         for batch in batches:
-            for start, texts in words.slices(batch.column("text"), 1 << 20):
+            for start, texts in words.slices(batch.column("text"), TEXT_BYTES):
                 found, starts, stops, _, opens, data = word_spans(texts, batch.column("lang").slice(start, len(texts)))
                 place = np.arange(len(found)) + np.cumsum(opens)
                 row = np.zeros(len(found) + int(opens.sum()), np.uint64)

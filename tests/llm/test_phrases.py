@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
-from feedpulse.llm.phrases import collocations
+import pyarrow as pa
+
+from feedpulse.llm.phrases import _hashed, collocations
 
 
 def _plain(rows, top, least):
@@ -77,3 +80,14 @@ def test_a_phrase_ranks_only_by_all_its_cuts(spark):
 
 def test_a_single_word_has_no_phrases(spark):
     assert collocations(spark.createDataFrame([("alone", "en")], "text string, lang string").coalesce(1)).count() == 0
+
+
+def test_hashing_works_on_small_slices_of_a_batch():
+    # Made up for the test: 2,000 texts of 2 KB in one batch.
+    batch = pa.RecordBatch.from_pydict({"text": ["some words " * 200] * 2000, "lang": ["en"] * 2000})
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in _hashed(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 2000
+    assert peak < 25e6, peak
