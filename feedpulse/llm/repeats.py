@@ -257,7 +257,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(bit_set(held.where("low < high").select("core")))
 
     columns = "doc_id long, place int, entry long, runs long, count long, before binary, after binary"
-    suffixes = materialised(texts.mapInArrow(functools.partial(_suffixes, shared=shared), columns))
+    suffixes = texts.mapInArrow(functools.partial(_suffixes, shared=shared), columns)
     grouped = suffixes.where("length(after) > 0").groupBy("entry", "runs", "before", "after")
     entries = materialised(grouped.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum("count").alias("count")))
 
@@ -268,6 +268,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     found = marks.select("entry", "count", "found").unionByName(_unsettled(entries, marks).withColumn("count", F.lit(0)))
     found = found.groupBy("entry").agg(F.max("count").alias("count"), F.bit_or("found").alias("found")).where("found != 0")
 
-    places = _spread_join(suffixes.select("doc_id", "place", "entry"), materialised(found), "entry").groupBy("doc_id").agg(F.collect_set(F.struct("place", "found")).alias("at"))
+    # The texts are read again for the places: keeping the first reading would store the words around each place too.
+    places = materialised(suffixes.select("doc_id", "place", "entry"))
+    places = _spread_join(places, materialised(found), "entry").groupBy("doc_id").agg(F.collect_set(F.struct("place", "found")).alias("at"))
     places = places.select("doc_id", F.col("at.place").alias("places"), F.col("at.found").alias("runs"))
     return places.mapInArrow(_passages, "doc_id long, begin int, end int")

@@ -6,6 +6,7 @@ import string
 
 import numpy as np
 
+from feedpulse.llm import repeats
 from feedpulse.llm.repeats import repeated_passages, sliding
 
 
@@ -73,6 +74,16 @@ def test_passage_repeated_many_times_in_one_text(spark):
     assert {tuple(r) for r in found} == searched(rows)
 
 
+def test_words_around_places_are_stored_once(spark, monkeypatch):
+    """Forty texts share one passage of made-up words; its surroundings are stored once, not once for each text."""
+    stored = []
+    monkeypatch.setattr(repeats, "materialised", lambda df, keep=repeats.materialised: stored.append(keep(df)) or stored[-1])
+    passage = " ".join(f"w{k}" for k in range(60))
+    frame = spark.createDataFrame([(k, passage) for k in range(40)], "doc_id long, text string")
+    assert {tuple(r) for r in repeated_passages(frame).collect()} == {(k, 0, 60) for k in range(40)}
+    assert 0 < sum(df.count() for df in stored if "after" in df.columns) < 40
+
+
 def test_shared_tables(spark, data_root):
     frame = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("doc_id", "text")
     expected = {(k, w) for k, a, b in searched([tuple(r) for r in frame.collect()]) for w in range(a, b)}
