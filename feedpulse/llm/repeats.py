@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm import words
 from feedpulse.llm.hash_sets import bit_set, in_set
+from feedpulse.operators.sizing import broadcast_if_small
 from feedpulse.session import materialised
 
 #: Words of the shortest passage reported, and of an anchor.
@@ -35,6 +36,8 @@ CORE = PASSAGE - BEFORE // 2
 AT_ONCE = 10_000
 #: A key with more than one in so many rows is hot; there are never more hot keys than this.
 HOT = 10_000
+#: So many entries or anchors that neighbours leave open are broadcast, so that the words of all entries need no shuffle.
+FEW = 250_000
 
 _FACTORS = words.mix(np.arange(1, BEFORE + PASSAGE + 1, dtype=np.uint64)) | np.uint64(1)
 _ONE = np.uint64(1)
@@ -234,9 +237,9 @@ def _neighbours(entries: DataFrame, onwards: bool) -> DataFrame:
 def _unsettled(entries: DataFrame, marks: DataFrame) -> DataFrame:
     """Rows (entry, found) for the anchors of entries that neighbours leave open: the runs that other documents hold, by hash."""
     anchor = F.substring("after", 1, 4 * ANCHOR).alias("anchor")
-    still = marks.where("(possible & ~found) != 0").select("entry")
-    still = entries.select("entry", anchor).join(still, "entry").select("anchor").distinct()
-    around = entries.select("*", anchor).join(still, "anchor", "left_semi").drop("anchor")
+    still = broadcast_if_small(marks.where("(possible & ~found) != 0").select("entry"), FEW)
+    still = materialised(entries.select("entry", anchor).join(still, "entry").select("anchor").distinct())
+    around = entries.select("*", anchor).join(broadcast_if_small(still, FEW), "anchor", "left_semi").drop("anchor")
     runs = materialised(around.mapInArrow(_runs, "entry long, low long, high long, bit long, run long"))
     shared = runs.groupBy("run").agg(F.min("low").alias("least"), F.max("high").alias("greatest"), F.count("*").alias("count"))
     shared = materialised(shared.where("least < greatest").select("run", "count"))
