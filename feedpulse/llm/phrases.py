@@ -28,6 +28,9 @@ LONGEST = 5
 #: Texts and hashed words are worked on in slices of so many bytes. The arrays over a
 #: slice take many times its bytes, and Python workers keep much of what they once took.
 TEXT_BYTES, WORD_BYTES = 1 << 18, 1 << 20
+#: Rows of hashed words end at the first piece that starts beyond a multiple of so many
+#: words. Rows travel to Python in thousands, so whole texts would take a lot of memory.
+ROW_WORDS = 64
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 #: Kinds of bytes: blanks, parts of words, and marks that end a piece of text.
@@ -72,7 +75,7 @@ def phrase_hashes(found: np.ndarray, longest: int = LONGEST) -> list[np.ndarray]
 
 
 def _hashed(batches):
-    """Rows (lang, words) of rows (lang, text): each text's word hashes, with a 0 before each piece."""
+    """Rows (lang, words) of rows (lang, text): the word hashes of some pieces of a text, with a 0 before each piece."""
     for batch in batches:
         for start, texts in words.slices(batch.column("text"), TEXT_BYTES):
             langs = batch.column("lang").slice(start, len(texts))
@@ -80,15 +83,16 @@ def _hashed(batches):
             place = np.arange(len(hashes)) + np.cumsum(opens)
             row = np.zeros(len(hashes) + int(opens.sum()), np.uint64)
             row[place] = hashes
-            last = np.searchsorted(text, np.arange(len(texts)), "right")
-            ends = np.append(0, np.append(-1, place)[last] + 1)
-            ends = np.maximum.accumulate(ends).astype(np.int64) * 8
-            blobs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(row)])
-            yield pa.RecordBatch.from_arrays([langs, blobs.cast(pa.binary())], ["lang", "words"])
+            pieces, owner = np.flatnonzero(row == 0), text[opens]
+            first = np.ones(len(pieces), bool)
+            first[1:] = (owner[1:] != owner[:-1]) | (pieces[1:] // ROW_WORDS != pieces[:-1] // ROW_WORDS)
+            ends = np.append(pieces[first], len(row)).astype(np.int64) * 8
+            blobs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(row)])
+            yield pa.RecordBatch.from_arrays([langs.take(pa.array(owner[first])), blobs.cast(pa.binary())], ["lang", "words"])
 
 
 def _rows_of(batches):
-    """Slices of the table of hashed words: languages, where each text ends, and the words of all."""
+    """Slices of the table of hashed words: languages, where each row ends, and the words of all."""
     for batch in batches:
         for start, part in words.slices(batch.column("words"), WORD_BYTES):
             data, ends = words.text_bytes(part)
@@ -237,13 +241,15 @@ def collocations(documents: DataFrame, top: int = 2000, least: int = 100, first_
     scores found so far require, or over all its words if they are fewer than `top`.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    # No phrase spans two lines, and batches of lines take less memory than those of whole texts.
+    lines = F.explode(F.split(F.coalesce("text", F.lit("")), "\n"))
+    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), lines.alias("text"))
     path = scratch_dir(spark, "phrases")
     texts.mapInArrow(_hashed, "lang string, words binary").write.parquet(path)
     table = spark.read.parquet(path)
 
     counted = table.mapInArrow(_count_words, "lang string, phrase long, count long")
-    single = materialised(counted.groupBy("phrase").agg(F.min("lang").alias("lang"), F.sum("count").alias("count")))
+    single = materialised(counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count")))
     totals = materialised(single.groupBy("lang").agg(F.sum("count").alias("n"), F.max("count").alias("most")))
     common = single.where(F.col("count") >= least)
 

@@ -91,3 +91,14 @@ def test_hashing_works_on_small_slices_of_a_batch():
     tracemalloc.stop()
     assert rows == 2000
     assert peak < 25e6, peak
+
+
+def test_long_texts_are_hashed_into_short_rows():
+    """Rows reach Python in batches of thousands, whatever their size."""
+    # Made up for the test: 1,000 pieces of three words, and texts without words.
+    batch = pa.RecordBatch.from_pydict({"text": ["one two three, " * 1000, "", None, "...", "four"], "lang": ["en", "en", "fr", "fr", "de"]})
+    rows = [(row["lang"], row["words"]) for part in _hashed(iter([batch])) for row in part.to_pylist()]
+    assert max(len(words) for _, words in rows) <= 8 * 68
+    assert all(words[:8] == bytes(8) for _, words in rows)
+    assert sum(len(words) for lang, words in rows if lang == "en") == 8 * 4 * 1000
+    assert [len(words) for lang, words in rows if lang != "en"] == [16]
